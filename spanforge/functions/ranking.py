@@ -30,6 +30,19 @@ def top_k_global(df: DataFrame, order: list[Column], k: int | None) -> DataFrame
     return df.orderBy(*order).limit(k)
 
 
+def global_rank(df: DataFrame, order: list[Column], rank_col: str = "Rank") -> DataFrame:
+    """Dense 1-based position of every row under a total order, without a
+    single-partition window: a distributed range sort, then per-partition
+    offsets from ``zipWithIndex``."""
+    ordered = df.orderBy(*order)
+    schema = ordered.schema
+    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    out_schema = StructType(list(schema.fields) + [StructField(rank_col, LongType(), False)])
+    return df.sparkSession.createDataFrame(indexed, out_schema)
+
+
 def smallest_values(df: DataFrame, keys: list[str], value: str, k: int, out: str) -> DataFrame:
     """The ``k`` smallest distinct ``value`` per ``keys`` as a sorted array."""
     distinct = df.select(*keys, value).distinct()
