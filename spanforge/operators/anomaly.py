@@ -155,6 +155,7 @@ def throughput_checks(spark: SparkSession, source) -> DataFrame:
     hourly = hourly_golden_signals(spans)
     last_hour = spans.agg(C.hour_of(F.max("Timestamp")).alias("last"))
     first = hourly.groupBy("OrgId", "ServiceName").agg(F.min("Hour").alias("first")).crossJoin(F.broadcast(last_hour))
+    first = first.filter(F.col("first") + F.expr("INTERVAL 7 DAYS") <= F.col("last"))
     spine = first.select(
         "OrgId", "ServiceName",
         F.explode(F.sequence(F.col("first") + F.expr("INTERVAL 7 DAYS"), F.col("last"), F.expr("INTERVAL 1 HOUR"))).alias("Hour"),
