@@ -67,7 +67,10 @@ def cluster_branch(messages: list[str], threshold: float = SIMILARITY) -> list[s
 
 
 def cluster_groups(pdf: pd.DataFrame) -> pd.DataFrame:
-    """applyInPandas body: one Drain branch in, (Masked, Template) rows out."""
-    ordered = pdf.sort_values(["n", "Masked"], ascending=[False, True], kind="mergesort")
-    templates = cluster_branch(ordered["Masked"].tolist())
+    """applyInPandas body: the shapes of one or more Drain branches in,
+    (OrgId, Masked, Template) rows out; each branch is clustered on its own."""
+    ordered = pdf.sort_values(["OrgId", "ntok", "prefix", "n", "Masked"], ascending=[True, True, True, False, True], kind="mergesort")
+    templates: list[str] = []
+    for _, branch in ordered.groupby(["OrgId", "ntok", "prefix"], sort=False):
+        templates.extend(cluster_branch(branch["Masked"].tolist()))
     return pd.DataFrame({"OrgId": ordered["OrgId"].values, "Masked": ordered["Masked"].values, "Template": templates})

@@ -30,17 +30,24 @@ def top_k_global(df: DataFrame, order: list[Column], k: int | None) -> DataFrame
     return df.orderBy(*order).limit(k)
 
 
-def global_rank(df: DataFrame, order: list[Column], rank_col: str = "Rank") -> DataFrame:
-    """Dense 1-based position of every row under a total order, without a
-    single-partition window: a distributed range sort, then per-partition
-    offsets from ``zipWithIndex``."""
-    ordered = df.orderBy(*order)
-    schema = ordered.schema
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
-    from pyspark.sql.types import LongType, StructField, StructType
-
-    out_schema = StructType(list(schema.fields) + [StructField(rank_col, LongType(), False)])
-    return df.sparkSession.createDataFrame(indexed, out_schema)
+def global_rank(df: DataFrame, order: list[Column], rank_col: str = "Rank", partitions: int | None = None) -> DataFrame:
+    """1-based position of every row under a total order, without a
+    single-partition window: a range repartition on the order, a row number
+    inside each range, and each range's offset from the counts of the ranges
+    before it (one small aggregate, broadcast back)."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id())
+    local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
+    sizes = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    out = local.join(F.broadcast(offsets.select("__pid", "__offset")), "__pid")
+    return out.withColumn(rank_col, (F.col("__offset") + F.col("__local")).cast("long")).drop("__pid", "__local", "__offset")
+
+
+def literal_rows(spark, rows: list[tuple], names: list[str]) -> DataFrame:
+    """A small DataFrame of literal rows built on the JVM side (no Python worker)."""
+    structs = [F.struct(*[F.lit(v).alias(n) for v, n in zip(row, names)]) for row in rows]
+    return spark.range(1).select(F.explode(F.array(*structs)).alias("__r")).select("__r.*")
 
 
 def smallest_values(df: DataFrame, keys: list[str], value: str, k: int, out: str) -> DataFrame:

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 GAMMA = 1.001
 _LOG_GAMMA = math.log(GAMMA)
@@ -102,6 +102,30 @@ def merge_histograms(
     )
 
 
+def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float, out: str) -> DataFrame:
+    """Exact nearest-rank quantile (the ceil(q * n)-th smallest value) per ``keys``.
+
+    Pass one counts rows per (keys, log bucket) -- a partial aggregate, so a
+    hot key never sends its rows to one task -- and finds the bucket holding
+    the target rank with a running sum over the (bounded) buckets of each key.
+    Pass two keeps only the rows of that one bucket per key and ranks them, so
+    the only sort is over a 0.1 % wide slice of each key's values.
+    """
+    rows = df.select(*keys, F.col(value).alias("__v")).withColumn("__b", value_bucket(F.col("__v")))
+    counts = rows.groupBy(*keys, "__b").agg(F.count(F.lit(1)).alias("__n"))
+    w = Window.partitionBy(*keys).orderBy("__b")
+    cum = counts.withColumn("__cum", F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+        "__total", F.sum("__n").over(Window.partitionBy(*keys))
+    )
+    rank = F.greatest(F.ceil(F.lit(float(q)) * F.col("__total")), F.lit(1))
+    target = cum.filter((F.col("__cum") >= rank) & (F.col("__cum") - F.col("__n") < rank)).select(
+        *keys, "__b", (rank - (F.col("__cum") - F.col("__n"))).alias("__k")
+    )
+    slice_rows = rows.join(target, [*keys, "__b"])
+    ranked = slice_rows.withColumn("__r", F.row_number().over(Window.partitionBy(*keys).orderBy("__v")))
+    return ranked.filter(F.col("__r") == F.col("__k")).select(*keys, F.col("__v").alias(out))
+
+
 def hist_total(hist_col: str = "hist") -> Column:
     return F.aggregate(F.col(hist_col), F.lit(0.0), lambda acc, x: acc + x["w"])
 

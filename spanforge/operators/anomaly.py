@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ..functions import columns as C
+from ..functions.ranking import literal_rows
+from ..functions.sketch import exact_quantile
 from ..session import ship_package
 from .errors import error_events
 from .traces import spans_of
@@ -30,22 +32,6 @@ THROUGHPUT_MIN_MEDIAN = 30
 THROUGHPUT_OUTAGE_FRACTION = 0.05
 
 
-def array_median(arr: Column) -> Column:
-    """Median of a numeric array (mean of the two middle values when even)."""
-    s = F.array_sort(arr)
-    n = F.size(s)
-    mid = F.floor(n / 2).cast("int")
-    odd = F.element_at(s, mid + 1)
-    even = (F.element_at(s, F.greatest(mid, F.lit(1))) + F.element_at(s, mid + 1)) / 2.0
-    return F.when(n == 0, F.lit(None).cast("double")).when(n % 2 == 1, odd).otherwise(even)
-
-
-def robust_stats(values: Column) -> tuple[Column, Column]:
-    m = array_median(values)
-    mad = array_median(F.transform(values, lambda x: F.abs(x - m)))
-    return m, mad * MAD_TO_SIGMA
-
-
 def hourly_golden_signals(spans: DataFrame) -> DataFrame:
     """Weighted requests, weighted error rate and exact nearest-rank p95 per service hour."""
     rows = spans.filter(C.is_entry_span()).select(
@@ -54,8 +40,9 @@ def hourly_golden_signals(spans: DataFrame) -> DataFrame:
     agg = rows.groupBy("OrgId", "ServiceName", "Hour").agg(
         F.sum("w").alias("Requests"),
         F.sum(F.when(F.col("err"), F.col("w")).otherwise(0.0)).alias("ErrW"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY Duration)").alias("p95ns"),
     )
+    p95 = exact_quantile(rows, ["OrgId", "ServiceName", "Hour"], "Duration", 0.95, "p95ns")
+    agg = agg.join(p95, ["OrgId", "ServiceName", "Hour"])
     return agg.select(
         "OrgId", "ServiceName", "Hour", "Requests",
         C.safe_div(F.col("ErrW"), F.col("Requests"), F.lit(0.0)).alias("ErrorRate"),
@@ -65,7 +52,7 @@ def hourly_golden_signals(spans: DataFrame) -> DataFrame:
 
 def _offsets(spark: SparkSession) -> DataFrame:
     rows = [(d * 24 - o,) for d in range(1, 8) for o in (-1, 0, 1)]
-    return spark.createDataFrame(rows, "lag_hours int")
+    return literal_rows(spark, rows, ["lag_hours"])
 
 
 def baseline_samples(hourly: DataFrame, targets: DataFrame) -> DataFrame:
@@ -85,16 +72,27 @@ def baseline_samples(hourly: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+def _sorted_median(s: Column) -> Column:
+    """Median of an already sorted array column."""
+    n = F.size(s)
+    mid = F.floor(n / 2).cast("int")
+    even = (F.element_at(s, F.greatest(mid, F.lit(1))) + F.element_at(s, mid + 1)) / 2.0
+    return F.when(n == 0, F.lit(None).cast("double")).when(n % 2 == 1, F.element_at(s, mid + 1)).otherwise(even)
+
+
 def baselines(hourly: DataFrame, targets: DataFrame) -> DataFrame:
     samples = baseline_samples(hourly, targets)
-    rm, rs = robust_stats(F.col("req"))
-    em, es = robust_stats(F.col("err"))
-    pm, ps = robust_stats(F.col("p95"))
-    return samples.select(
+    out = samples
+    for col, name in (("req", "Requests"), ("err", "ErrorRate"), ("p95", "P95")):
+        med = f"{name}Median"
+        out = out.withColumn(f"{col}_s", F.array_sort(col))
+        out = out.withColumn(med, _sorted_median(F.col(f"{col}_s")))
+        median_col = F.col(med)
+        out = out.withColumn(f"{col}_d", F.array_sort(F.transform(col, lambda x: F.abs(x - median_col))))
+        out = out.withColumn(f"{name}Sigma", _sorted_median(F.col(f"{col}_d")) * MAD_TO_SIGMA)
+    return out.select(
         "OrgId", "ServiceName", "Hour", F.col("Samples").cast("int").alias("Samples"),
-        rm.alias("RequestsMedian"), rs.alias("RequestsSigma"),
-        em.alias("ErrorRateMedian"), es.alias("ErrorRateSigma"),
-        pm.alias("P95Median"), ps.alias("P95Sigma"),
+        "RequestsMedian", "RequestsSigma", "ErrorRateMedian", "ErrorRateSigma", "P95Median", "P95Sigma",
     )
 
 

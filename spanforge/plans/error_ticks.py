@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.errors import error_events, fingerprints_minutely, issues_from_minutes
+from ..functions.ranking import literal_rows
 from ..session import scratch_dir
 from ..sources.tables import tables
 
@@ -33,7 +34,7 @@ def _latest(spark: SparkSession, state: str):
 
 def _write_state(spark: SparkSession, state: str, version: int, issues: DataFrame, cursor) -> None:
     issues.write.mode("overwrite").parquet(f"{state}/issues/v={version}")
-    spark.createDataFrame([(version, cursor)], "version int, cursor timestamp").write.mode("append").parquet(f"{state}/cursor")
+    literal_rows(spark, [(version, cursor)], ["version", "cursor"]).write.mode("append").parquet(f"{state}/cursor")
 
 
 def bootstrap(spark: SparkSession, spans: DataFrame, state: str, until) -> None:
