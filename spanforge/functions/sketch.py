@@ -144,4 +144,4 @@ def hist_quantile(q: float, hist_col: str = "hist") -> Column:
         ),
         lambda acc: acc["v"],
     )
-    return F.when(F.size(h) > 0, F.coalesce(found, F.element_at(h, -1)["v"]))
+    return F.when(F.size(h) > 0, F.coalesce(found, F.try_element_at(h, F.lit(-1))["v"]))

@@ -76,8 +76,8 @@ def _sorted_median(s: Column) -> Column:
     """Median of an already sorted array column."""
     n = F.size(s)
     mid = F.floor(n / 2).cast("int")
-    even = (F.element_at(s, F.greatest(mid, F.lit(1))) + F.element_at(s, mid + 1)) / 2.0
-    return F.when(n == 0, F.lit(None).cast("double")).when(n % 2 == 1, F.element_at(s, mid + 1)).otherwise(even)
+    even = (F.try_element_at(s, F.greatest(mid, F.lit(1))) + F.try_element_at(s, mid + 1)) / 2.0
+    return F.when(n == 0, F.lit(None).cast("double")).when(n % 2 == 1, F.try_element_at(s, mid + 1)).otherwise(even)
 
 
 def baselines(hourly: DataFrame, targets: DataFrame) -> DataFrame:

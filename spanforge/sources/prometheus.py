@@ -126,7 +126,7 @@ def points_from_samples(samples: DataFrame) -> DataFrame:
     buckets = F.array_sort(F.filter("b", lambda x: x["le"].isNotNull()))
     counts = F.transform(
         buckets,
-        lambda x, i: F.greatest(F.lit(0.0), x["cum"] - F.when(i == 0, F.lit(0.0)).otherwise(F.element_at(buckets, i)["cum"])).cast("long"),
+        lambda x, i: F.greatest(F.lit(0.0), x["cum"] - F.when(i == 0, F.lit(0.0)).otherwise(F.try_element_at(buckets, i)["cum"])).cast("long"),
     )
     histograms = grouped.select(
         "scrape_id", "OrgId", F.lit("histogram").alias("MetricType"), F.col("family").alias("MetricName"), "ServiceName", "TimeUnix",
