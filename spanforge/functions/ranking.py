@@ -50,6 +50,22 @@ def literal_rows(spark, rows: list[tuple], names: list[str]) -> DataFrame:
     return spark.range(1).select(F.explode(F.array(*structs)).alias("__r")).select("__r.*")
 
 
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Append every column of a one-row aggregate to each row of ``df``.
+
+    Each value becomes an uncorrelated scalar subquery: it is computed once
+    (Spark merges subqueries over the same plan) and no join is planned.
+    """
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
+
+
+def with_each_literal(df: DataFrame, rows: list[tuple], names: list[str]) -> DataFrame:
+    """Repeat each row of ``df`` once per literal row (a fixed, parameter-sized
+    list), as a generator inside the same stage rather than a join."""
+    structs = [F.struct(*[F.lit(v).alias(n) for v, n in zip(row, names)]) for row in rows]
+    return df.select("*", F.inline(F.array(*structs)))
+
+
 def smallest_values(df: DataFrame, keys: list[str], value: str, k: int, out: str) -> DataFrame:
     """The ``k`` smallest distinct ``value`` per ``keys`` as a sorted array."""
     distinct = df.select(*keys, value).distinct()

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ..functions import columns as C
-from ..functions.ranking import literal_rows
+from ..functions.ranking import with_each_literal, with_scalars
 from ..functions.sketch import exact_quantile
 from ..session import ship_package
 from .errors import error_events
@@ -50,16 +50,14 @@ def hourly_golden_signals(spans: DataFrame) -> DataFrame:
     )
 
 
-def _offsets(spark: SparkSession) -> DataFrame:
-    rows = [(d * 24 - o,) for d in range(1, 8) for o in (-1, 0, 1)]
-    return literal_rows(spark, rows, ["lag_hours"])
+# Hour lags of the baseline samples: the same hour one to seven days back, and the hour either side.
+BASELINE_LAGS = [(d * 24 - o,) for d in range(1, 8) for o in (-1, 0, 1)]
 
 
 def baseline_samples(hourly: DataFrame, targets: DataFrame) -> DataFrame:
     """For each target (OrgId, ServiceName, Hour), the hourly rows at
     Hour - d days + o hours (d = 1..7, o = -1, 0, +1) that exist."""
-    spark = hourly.sparkSession
-    fanned = hourly.crossJoin(F.broadcast(_offsets(spark))).select(
+    fanned = with_each_literal(hourly, BASELINE_LAGS, ["lag_hours"]).select(
         "OrgId", "ServiceName", (F.col("Hour") + F.make_dt_interval(hours=F.col("lag_hours"))).alias("Hour"),
         F.col("Requests").alias("sr"), F.col("ErrorRate").alias("se"), F.col("P95Ms").alias("sp"),
     )
@@ -152,7 +150,7 @@ def throughput_checks(spark: SparkSession, source) -> DataFrame:
     spans = spans_of(spark, source)
     hourly = hourly_golden_signals(spans)
     last_hour = spans.agg(C.hour_of(F.max("Timestamp")).alias("last"))
-    first = hourly.groupBy("OrgId", "ServiceName").agg(F.min("Hour").alias("first")).crossJoin(F.broadcast(last_hour))
+    first = with_scalars(hourly.groupBy("OrgId", "ServiceName").agg(F.min("Hour").alias("first")), last_hour)
     first = first.filter(F.col("first") + F.expr("INTERVAL 7 DAYS") <= F.col("last"))
     spine = first.select(
         "OrgId", "ServiceName",
@@ -360,7 +358,7 @@ def rolling_error_counts(spark: SparkSession, source, step_seconds: int = ROLLIN
         ((F.floor(F.col("lo") / step_us) + 1) * step_us).cast("long").alias("first_t"), (F.ceil(F.col("hi") / step_us) * step_us).cast("long").alias("last_t")
     )
     k = math.ceil(window_seconds / step_seconds)
-    services = errors.select("OrgId", "ServiceName").distinct().crossJoin(F.broadcast(bounds))
+    services = with_scalars(errors.select("OrgId", "ServiceName").distinct(), bounds)
     spine = services.select(
         "OrgId", "ServiceName", F.explode(F.sequence(F.col("first_t") - k * step_us, F.col("last_t"), F.lit(step_us))).alias("b"), "first_t"
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions import columns as C
+from ..functions.ranking import with_scalars
 from ..sources.tables import tables
 from .traces import dedupe_spans, spans_of
 
@@ -184,7 +185,7 @@ def active_tenants(spark: SparkSession, source, since=None) -> DataFrame:
         cut = spark.range(1).select(F.lit(since).cast("timestamp").alias("T"))
     s = t.spans.select("OrgId", "Timestamp", F.lit(True).alias("is_span"), C.is_error().alias("err"))
     lg = t.logs.select("OrgId", "Timestamp", F.lit(False).alias("is_span"), F.lit(False).alias("err"))
-    rows = s.unionByName(lg).crossJoin(F.broadcast(cut))
+    rows = with_scalars(s.unionByName(lg), cut)
     recent = F.col("Timestamp") >= F.col("T")
     agg = rows.groupBy("OrgId").agg(
         F.max(recent & F.col("is_span")).alias("HasSpans"),

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..functions import columns as C
-from ..functions.ranking import keep_keys, top_k_global, top_k_per_group
+from ..functions.ranking import keep_keys, top_k_global, top_k_per_group, with_scalars
 from ..sources.tables import tables
 
 
@@ -139,7 +139,7 @@ def pod_saturation(spark: SparkSession, source) -> DataFrame:
         F.max(F.when(F.col("MetricName") == POD_MEMORY, F.col("Value"))).alias("MaxMemory"),
         F.max("TimeUnix").alias("LastSeen"),
     ).withColumn("Saturation", F.greatest("MaxCpu", "MaxMemory"))
-    agg = agg.crossJoin(F.broadcast(end))
+    agg = with_scalars(agg, end)
     band = (
         F.when(F.col("LastSeen") < F.col("E") - F.expr("INTERVAL 300 SECONDS"), "stale")
         .when(F.col("Saturation") >= 0.9, "saturated")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions import columns as C
-from ..functions.ranking import top_k_per_group
+from ..functions.ranking import top_k_per_group, with_scalars
 from .traces import QUANTILE_ACCURACY, covered_seconds, spans_of
 
 
@@ -46,7 +46,7 @@ def service_overview(spark: SparkSession, source, commits_limit: int = 20) -> Da
         F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("k"), F.col("CommitSha").alias("c")))).alias("cs")
     ).select(*keys, F.transform("cs", lambda x: x["c"]).alias("Commits"))
     minutes = covered_seconds(spans).select((F.col("Seconds") / 60.0).alias("Minutes"))
-    out = agg.join(commits, keys, "left").crossJoin(F.broadcast(minutes))
+    out = with_scalars(agg.join(commits, keys, "left"), minutes)
     return out.select(
         *keys,
         "SpanCount",
@@ -76,7 +76,7 @@ def service_overview_compare(spark: SparkSession, source, split=None) -> DataFra
         )
     else:
         t = spark.range(1).select(F.lit(split).cast("timestamp").alias("T"))
-    rows = _entry_rows(spans).crossJoin(F.broadcast(t))
+    rows = with_scalars(_entry_rows(spans), t)
     cur = (F.col("Timestamp") >= F.col("T")) & (F.col("Timestamp") < F.col("T") + F.expr("INTERVAL 7 DAYS"))
     prev = (F.col("Timestamp") >= F.col("T") - F.expr("INTERVAL 7 DAYS")) & (F.col("Timestamp") < F.col("T"))
     rows = rows.filter(cur | prev).withColumn("cur", cur)
@@ -137,7 +137,7 @@ def service_liveness(spark: SparkSession, source, now=None) -> DataFrame:
         now_df = spans.agg(F.max("Timestamp").alias("now"))
     else:
         now_df = spark.range(1).select(F.lit(now).cast("timestamp").alias("now"))
-    rows = _entry_rows(spans).crossJoin(F.broadcast(now_df))
+    rows = with_scalars(_entry_rows(spans), now_df)
     recent = (F.col("Timestamp") >= F.col("now") - F.expr("INTERVAL 1 HOUR")) & (F.col("Timestamp") <= F.col("now"))
     prior = (F.col("Timestamp") >= F.col("now") - F.expr("INTERVAL 25 HOURS")) & (F.col("Timestamp") < F.col("now") - F.expr("INTERVAL 1 HOUR"))
     agg = rows.groupBy("OrgId", "ServiceName").agg(
@@ -165,7 +165,7 @@ def weekly_digest(spark: SparkSession, source, top: int = 10) -> DataFrame:
     """Week-on-week change per service: top services by requests and by error rate."""
     spans = spans_of(spark, source)
     end = spans.agg((F.date_trunc("day", F.max("Timestamp")) + F.expr("INTERVAL 1 DAY")).alias("end"))
-    rows = _entry_rows(spans).crossJoin(F.broadcast(end))
+    rows = with_scalars(_entry_rows(spans), end)
     cur = (F.col("Timestamp") >= F.col("end") - F.expr("INTERVAL 7 DAYS")) & (F.col("Timestamp") < F.col("end"))
     prev = (F.col("Timestamp") >= F.col("end") - F.expr("INTERVAL 14 DAYS")) & (F.col("Timestamp") < F.col("end") - F.expr("INTERVAL 7 DAYS"))
     agg = rows.filter(cur | prev).withColumn("cur", cur).groupBy("OrgId", "ServiceName").agg(

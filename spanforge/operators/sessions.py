@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..functions import columns as C
 from ..functions import text as X
-from ..functions.ranking import literal_rows, top_k_per_group
+from ..functions.ranking import top_k_per_group, with_each_literal
 from ..session import ship_package
 from ..sources.tables import tables
 
@@ -229,7 +229,7 @@ def web_funnel(spark: SparkSession, source, steps: list[str] | None = None) -> D
         reached = matching.groupBy("OrgId", "SessionId").agg(F.min("at").alias("at"))
         counts.append(reached.groupBy("OrgId").agg(F.count(F.lit(1)).alias("Sessions")).withColumn("Step", F.lit(i)).withColumn("StepPath", F.lit(step)))
     tenants = views.select("OrgId").distinct()
-    spine = tenants.crossJoin(F.broadcast(literal_rows(spark, [(i, s) for i, s in enumerate(steps, start=1)], ["Step", "StepPath"])))
+    spine = with_each_literal(tenants, [(i, s) for i, s in enumerate(steps, start=1)], ["Step", "StepPath"])
     all_counts = counts[0]
     for c in counts[1:]:
         all_counts = all_counts.unionByName(c)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions import columns as C
-from ..functions.ranking import keep_keys, smallest_values, top_k_global, top_k_per_group
+from ..functions.ranking import keep_keys, smallest_values, top_k_global, top_k_per_group, with_scalars
 from ..sources.tables import tables
 
 QUANTILE_ACCURACY = 10000
@@ -370,7 +370,7 @@ def sampling_summary(spark: SparkSession, source) -> DataFrame:
         F.sum("w").alias("EstimatedCount"),
         F.max(F.col("w") > 1).alias("HasSampling"),
     )
-    joined = agg.crossJoin(F.broadcast(period))
+    joined = with_scalars(agg, period)
     return joined.select(
         "OrgId",
         "ServiceName",
