@@ -206,3 +206,17 @@ def test_archive_verifies_and_rerun_is_noop(spark, data_root, tmp_path):
     r1 = {r["table_name"]: r for r in archive.retention_prune(spark, folder, now=now, days={"spans": 3}, output_root=out1).collect()}
     r2 = {r["table_name"]: r for r in archive.retention_prune(spark, Tables(spark, out1), now=now, days={"spans": 3}, output_root=str(tmp_path / "ret2")).collect()}
     assert r1["spans"]["removed"] > 0 and r2["spans"]["removed"] == 0 and r2["spans"]["kept"] == r1["spans"]["kept"]
+
+
+def test_body_search_case_repeats_and_phrases(spark, data_root):
+    bodies = ["Read TIMEOUT after 3s", "read timeout after 3s", "read timeout after 3s", "time out", None, "ÉCHEC: Timeout", "timeouts"]
+    rows = [{"Body": b, "Timestamp": ts(i), "ServiceName": "api" if i < 4 else "web"} for i, b in enumerate(bodies)]
+    t = tables_of(spark, data_root, logs=rows)
+    got = {r["ServiceName"]: (r["Matches"], r["FirstMatch"], r["LastMatch"]) for r in logs.logs_body_search(spark, t, "TimeOut").collect()}
+    assert got == {"api": (3, ts(0), ts(2)), "web": (2, ts(5), ts(6))}
+    assert sorted(logs.logs_body_search(spark, t, "timeout").collect()) == sorted(logs.logs_body_search(spark, t, "TIMEOUT").collect())
+    phrase = logs.logs_body_search(spark, t, "timeout after").collect()
+    assert [(r["ServiceName"], r["Matches"]) for r in phrase] == [("api", 3)]
+    everything = {r["ServiceName"]: r["Matches"] for r in logs.logs_body_search(spark, t, "").collect()}
+    assert everything == {"api": 4, "web": 3}
+    assert logs.logs_body_search(spark, t, " timeout").count() == 2
