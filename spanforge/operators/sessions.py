@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from ..functions import columns as C
 from ..functions import text as X
 from ..functions.ranking import top_k_per_group, with_each_literal
-from ..session import ship_package
 from ..sources.tables import tables
 
 EVENT_IDENTITY = ["OrgId", "SessionId", "Timestamp", "Seq", "Type", "Url", "Level", "Message", "NetStatus", "TraceId"]
@@ -253,7 +252,6 @@ def approx_distinct_visitors(spark: SparkSession, source, relative_sd: float = 0
 def session_event_cleanup(spark: SparkSession, source) -> DataFrame:
     """Session events kept at ingest: allowed types only, long messages capped,
     page views tagged with host and path."""
-    ship_package(spark)
     events = tables(spark, source).session_events
     kept = events.filter(F.col("Type").isin(*ALLOWED_EVENT_TYPES))
     is_view = (F.col("Type") == "navigation") | ((F.col("Type") == "custom") & (F.col("Message") == "$pageview"))
@@ -267,6 +265,30 @@ def session_event_cleanup(spark: SparkSession, source) -> DataFrame:
     )
 
 
+# Byte caps on client-supplied session metadata: short dimension columns,
+# free-text columns, and the user trait map (entries, key bytes, value bytes).
+SESSION_META_MAX_DIMENSION_BYTES = 128
+SESSION_META_MAX_TEXT_BYTES = 1024
+SESSION_META_MAX_TRAITS = 24
+SESSION_META_MAX_TRAIT_KEY_BYTES = 64
+SESSION_META_MAX_TRAIT_VALUE_BYTES = 1024
+SESSION_META_DIMENSION_COLUMNS = ["UtmSource", "UtmMedium", "UtmCampaign", "Host", "Language"]
+SESSION_META_TEXT_COLUMNS = ["VisitorId", "UserEmail", "Referrer", "EntryPath", "ExitPath"]
+
+
+def session_meta_cleanup(spark: SparkSession, source) -> DataFrame:
+    """Session metadata rows as stored at ingest: dimension and text columns cut
+    to their byte caps on a character boundary, user traits capped to the first
+    24 entries with bounded keys and values. No row is dropped."""
+    rows = tables(spark, source).session_rows
+    cleaned = {c: X.utf8_prefix(F.col(c), SESSION_META_MAX_DIMENSION_BYTES) for c in SESSION_META_DIMENSION_COLUMNS}
+    cleaned.update({c: X.utf8_prefix(F.col(c), SESSION_META_MAX_TEXT_BYTES) for c in SESSION_META_TEXT_COLUMNS})
+    cleaned["UserTraits"] = X.capped_string_map(
+        F.col("UserTraits"), SESSION_META_MAX_TRAITS, SESSION_META_MAX_TRAIT_KEY_BYTES, SESSION_META_MAX_TRAIT_VALUE_BYTES
+    )
+    return rows.withColumns(cleaned)
+
+
 def dropped_event_types(spark: SparkSession, source) -> DataFrame:
     """Rows dropped by the ingest clean-up, counted per type."""
     events = tables(spark, source).session_events

@@ -220,3 +220,32 @@ def test_body_search_case_repeats_and_phrases(spark, data_root):
     everything = {r["ServiceName"]: r["Matches"] for r in logs.logs_body_search(spark, t, "").collect()}
     assert everything == {"api": 4, "web": 3}
     assert logs.logs_body_search(spark, t, " timeout").count() == 2
+
+
+def test_utf8_prefix_matches_byte_cut(spark):
+    from spanforge.functions import text as X
+
+    pieces = ["a", "é", "€", "😀"]
+    texts = [None, "", "x" * 8]
+    for lead in range(6):
+        for p in pieces:
+            texts.append("z" * lead + p * 5)
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for n in (4, 7, 8, 10):
+        got = [r[0] for r in df.select(X.utf8_prefix(F.col("t"), n)).collect()]
+        want = [None if t is None else t.encode("utf-8")[:n].decode("utf-8", "ignore") for t in texts]
+        assert got == want, n
+
+
+def test_session_meta_cleanup_caps_fields_and_traits(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    rows = spark.read.parquet(os.path.join(folder, "session_rows.parquet")).limit(1)
+    traits = {f"k{i:02d}" + "é" * 40: "v" * 2000 for i in range(30)}
+    rows = rows.withColumn("UtmCampaign", F.lit("c" * 127 + "€")).withColumn("UserTraits", F.create_map(*[F.lit(x) for kv in traits.items() for x in kv]))
+    t = Tables(spark, None, {"session_rows": rows})
+    out = sessions.session_meta_cleanup(spark, t).first()
+    assert out["UtmCampaign"] == "c" * 127
+    assert len(out["UserTraits"]) == 24
+    for k, v in out["UserTraits"].items():
+        assert len(k.encode("utf-8")) <= 64 and len(v) == 1024
+    assert sorted(out["UserTraits"]) == sorted(k.encode("utf-8")[:64].decode("utf-8", "ignore") for k in list(traits)[:24])
