@@ -1,5 +1,7 @@
 """Span queries on small built traces, checked against hand-computed results."""
 
+import os
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -207,3 +209,17 @@ def test_entry_span_projection_env_and_flags(spark, data_root):
     assert set(got) == {"a", "b"}
     assert got["a"]["DeploymentEnv"] == "Staging " and got["b"]["DeploymentEnv"] == "prod" and got["b"]["HasError"] == 1
     assert C.ENTRY_KINDS == ("Server", "Consumer")
+
+
+def test_tree_walks_do_not_depend_on_batch_cuts(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    whole = sorted(map(tuple, tree.span_tree_depth(spark, folder).collect()))
+    skew = sorted(map(tuple, tree.clock_skew_correction(spark, folder).collect()))
+    try:
+        spark.conf.set(key, "3")
+        assert sorted(map(tuple, tree.span_tree_depth(spark, folder).collect())) == whole
+        assert sorted(map(tuple, tree.clock_skew_correction(spark, folder).collect())) == skew
+    finally:
+        spark.conf.set(key, before)
