@@ -66,11 +66,8 @@ def cluster_branch(messages: list[str], threshold: float = SIMILARITY) -> list[s
     return [" ".join(clusters[i]) for i in member]
 
 
-def cluster_groups(pdf: pd.DataFrame) -> pd.DataFrame:
-    """applyInPandas body: the shapes of one or more Drain branches in,
-    (OrgId, Masked, Template) rows out; each branch is clustered on its own."""
-    ordered = pdf.sort_values(["OrgId", "ntok", "prefix", "n", "Masked"], ascending=[True, True, True, False, True], kind="mergesort")
-    templates: list[str] = []
-    for _, branch in ordered.groupby(["OrgId", "ntok", "prefix"], sort=False):
-        templates.extend(cluster_branch(branch["Masked"].tolist()))
-    return pd.DataFrame({"OrgId": ordered["OrgId"].values, "Masked": ordered["Masked"].values, "Template": templates})
+def cluster_one_branch(branch: pd.DataFrame) -> pd.DataFrame:
+    """The shapes of one Drain branch (one tenant, token count and leading
+    tokens), most frequent first, in; (OrgId, Masked, Template) rows out."""
+    masked = branch["Masked"].tolist()
+    return pd.DataFrame({"OrgId": branch["OrgId"].to_numpy(), "Masked": masked, "Template": cluster_branch(masked)})

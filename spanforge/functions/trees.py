@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 
-import numpy as np
 import pandas as pd
 
 # Overview score: duration + 4 ms per descendant + 250 ms for entry spans.
@@ -18,33 +17,6 @@ ENTRY_BOOST = 250.0
 ENTRY_KINDS = {"Server", "Consumer"}
 
 
-def sorted_trace_batches(batches, fn):
-    """``mapInPandas`` body over rows clustered and sorted by (OrgId, TraceId).
-
-    Each Arrow batch is cut into whole traces; the trace at the end of a batch
-    may continue in the next one, so it is held back and joined to it. ``fn``
-    runs on one trace at a time and one frame is emitted per batch, so memory
-    holds a batch plus at most one trace.
-    """
-    carry = None
-    for pdf in batches:
-        if carry is not None:
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if pdf.empty:
-            continue
-        org = pdf["OrgId"].to_numpy()
-        trace = pdf["TraceId"].to_numpy()
-        change = np.ones(len(pdf), dtype=bool)
-        change[1:] = (org[1:] != org[:-1]) | (trace[1:] != trace[:-1])
-        starts = np.flatnonzero(change)
-        carry = pdf.iloc[starts[-1]:].reset_index(drop=True)
-        done = [fn(pdf.iloc[a:b]) for a, b in zip(starts[:-1], starts[1:])]
-        if done:
-            yield pd.concat(done, ignore_index=True)
-    if carry is not None and not carry.empty:
-        yield fn(carry)
-
-
 def _links(pdf: pd.DataFrame):
     ids = set(pdf["SpanId"])
     children = defaultdict(list)
