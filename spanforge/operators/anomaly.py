@@ -267,7 +267,6 @@ def fold_incidents(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def anomaly_state_machine(spark: SparkSession, source, sensitivity: str = "normal") -> DataFrame:
     """Incidents folded from hourly error-rate, latency and throughput checks."""
-    ship_package(spark)
     evaluated = _evaluated(spark, source)
     cols = ["OrgId", "ServiceName", "Hour", "Signal", "Value", "Status", "Severity"]
     checks = (
@@ -275,6 +274,13 @@ def anomaly_state_machine(spark: SparkSession, source, sensitivity: str = "norma
         .unionByName(latency_checks(evaluated, sensitivity).select(*cols))
         .unionByName(throughput_checks(spark, source).select(*cols))
     )
+    return incidents_from_checks(checks)
+
+
+def incidents_from_checks(checks: DataFrame) -> DataFrame:
+    """Fold (OrgId, ServiceName, Hour, Signal, Value, Status, Severity) checks
+    into incidents, one ordered pass per service and signal."""
+    ship_package(checks.sparkSession)
     return checks.groupBy("OrgId", "ServiceName", "Signal").applyInPandas(fold_incidents, _INCIDENT_SCHEMA)
 
 
@@ -338,10 +344,16 @@ def consolidate(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def incident_consolidation(spark: SparkSession, source, sensitivity: str = "normal") -> DataFrame:
     """Error-spike breaches merged into incidents per service and environment."""
-    ship_package(spark)
     breaches = error_spike_checks(spark, source, sensitivity).filter(F.col("Status") == "breached").select(
         "OrgId", "ServiceName", "DeploymentEnv", "FingerprintHash", "WindowStart", "Severity"
     )
+    return incidents_from_breaches(breaches)
+
+
+def incidents_from_breaches(breaches: DataFrame) -> DataFrame:
+    """Merge (OrgId, ServiceName, DeploymentEnv, FingerprintHash, WindowStart,
+    Severity) breaches into incidents, one ordered pass per service and environment."""
+    ship_package(breaches.sparkSession)
     return breaches.groupBy("OrgId", "ServiceName", "DeploymentEnv").applyInPandas(consolidate, _CONSOLIDATED_SCHEMA)
 
 

@@ -249,3 +249,34 @@ def test_session_meta_cleanup_caps_fields_and_traits(spark, data_root):
     for k, v in out["UserTraits"].items():
         assert len(k.encode("utf-8")) <= 64 and len(v) == 1024
     assert sorted(out["UserTraits"]) == sorted(k.encode("utf-8")[:64].decode("utf-8", "ignore") for k in list(traits)[:24])
+
+
+def test_incident_fold_opens_resolves_and_counts_checks(spark):
+    h = [BASE + pd.Timedelta(hours=i) for i in range(12)]
+    statuses = ["breached", "breached", "breached", "healthy", "skipped", "healthy", "healthy",
+                "breached", "healthy", "breached", "breached", "healthy"]
+    values = [0.2, 0.3, 0.5, 0.0, 0.0, 0.0, 0.0, 0.4, 0.0, 0.6, 0.7, 0.0]
+    severities = ["warning", "warning", "critical"] + ["warning"] * 9
+    rows = [("org_a", "api", h[i], "error_rate", values[i], statuses[i], severities[i]) for i in range(12)]
+    checks = spark.createDataFrame(rows, "OrgId string, ServiceName string, Hour timestamp, Signal string, Value double, Status string, Severity string")
+    got = sorted(anomaly.incidents_from_checks(checks).collect(), key=lambda r: r["IncidentNo"])
+    assert len(got) == 2
+    first, second = got
+    assert (first["OpenedAt"], first["ResolvedAt"], first["Checks"], first["PeakValue"], first["Severity"]) == (h[1], h[6], 6, 0.5, "critical")
+    assert (second["OpenedAt"], second["ResolvedAt"], second["Checks"], second["PeakValue"]) == (h[10], None, 2, 0.7)
+
+
+def test_incident_consolidation_attach_reopen_and_cap(spark):
+    t0 = BASE
+    half = pd.Timedelta(minutes=30)
+    rows = [("org_a", "api", "prod", 1, t0, "warning"), ("org_a", "api", "prod", 2, t0 + half, "critical")]
+    rows.append(("org_a", "api", "prod", 3, t0 + 4 * half, "warning"))
+    rows.append(("org_a", "api", "prod", 3, t0 + 10 * half, "warning"))
+    rows += [("org_a", "web", "prod", 100 + i, t0, "warning") for i in range(60)]
+    breaches = spark.createDataFrame(rows, "OrgId string, ServiceName string, DeploymentEnv string, FingerprintHash long, WindowStart timestamp, Severity string")
+    got = {(r["ServiceName"], r["IncidentNo"]): r for r in anomaly.incidents_from_breaches(breaches).collect()}
+    assert set(got) == {("api", 1), ("api", 2), ("web", 1)}
+    a1, a2, w1 = got[("api", 1)], got[("api", 2)], got[("web", 1)]
+    assert (a1["Fingerprints"], a1["Breaches"], a1["Severity"], a1["Reopens"]) == (2, 2, "critical", 0)
+    assert (a2["FirstTriggeredAt"], a2["Reopens"], a2["LastReopenedAt"], a2["Breaches"], a2["ResolvedAt"]) == (t0 + 4 * half, 1, t0 + 10 * half, 2, None)
+    assert (w1["Fingerprints"], w1["Breaches"]) == (50, 60)
