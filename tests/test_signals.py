@@ -280,3 +280,26 @@ def test_incident_consolidation_attach_reopen_and_cap(spark):
     assert (a1["Fingerprints"], a1["Breaches"], a1["Severity"], a1["Reopens"]) == (2, 2, "critical", 0)
     assert (a2["FirstTriggeredAt"], a2["Reopens"], a2["LastReopenedAt"], a2["Breaches"], a2["ResolvedAt"]) == (t0 + 4 * half, 1, t0 + 10 * half, 2, None)
     assert (w1["Fingerprints"], w1["Breaches"]) == (50, 60)
+
+
+def test_error_rate_anomaly_flags_spike_over_robust_baseline(spark, data_root):
+    rows = []
+    n = 0
+    for day in range(8):
+        for hour in (11, 12, 13):
+            if day == 7 and hour != 12:
+                continue
+            errors_in_hour = 50 if day == 7 else 1
+            for i in range(100):
+                n += 1
+                rows.append({
+                    "TraceId": f"t{n}", "SpanId": f"s{n}", "ServiceName": "api", "Timestamp": ts(day * 86400 + hour * 3600 + i),
+                    "StatusCode": "Error" if i < errors_in_hour else "Ok",
+                })
+    t = tables_of(spark, data_root, spans=rows)
+    got = [r.asDict() for r in anomaly.error_rate_anomaly(spark, t).collect()]
+    assert len(got) == 1
+    row = got[0]
+    assert row["Hour"] == ts(7 * 86400 + 12 * 3600)
+    assert abs(row["ErrorRate"] - 0.5) < 1e-12 and abs(row["Threshold"] - 0.03) < 1e-12
+    assert row["Severity"] == "critical"
