@@ -303,3 +303,21 @@ def test_error_rate_anomaly_flags_spike_over_robust_baseline(spark, data_root):
     assert row["Hour"] == ts(7 * 86400 + 12 * 3600)
     assert abs(row["ErrorRate"] - 0.5) < 1e-12 and abs(row["Threshold"] - 0.03) < 1e-12
     assert row["Severity"] == "critical"
+
+
+def test_throughput_outage_flags_collapse_and_empty_hour(spark, data_root):
+    rows = []
+    n = 0
+    for hour in range(8 * 24):
+        day, hod = divmod(hour, 24)
+        per_hour = 40
+        if day == 7 and hod == 5:
+            per_hour = 1
+        if day == 7 and hod == 6:
+            per_hour = 0
+        for i in range(per_hour):
+            n += 1
+            rows.append({"TraceId": f"t{n}", "SpanId": f"s{n}", "ServiceName": "api", "Timestamp": ts(hour * 3600 + i)})
+    t = tables_of(spark, data_root, spans=rows)
+    got = sorted((r["Hour"], r["Requests"], r["RequestsMedian"]) for r in anomaly.throughput_outage(spark, t).collect())
+    assert got == [(ts(7 * 86400 + 5 * 3600), 1.0, 40.0), (ts(7 * 86400 + 6 * 3600), 0.0, 40.0)]
