@@ -321,3 +321,35 @@ def test_throughput_outage_flags_collapse_and_empty_hour(spark, data_root):
     t = tables_of(spark, data_root, spans=rows)
     got = sorted((r["Hour"], r["Requests"], r["RequestsMedian"]) for r in anomaly.throughput_outage(spark, t).collect())
     assert got == [(ts(7 * 86400 + 5 * 3600), 1.0, 40.0), (ts(7 * 86400 + 6 * 3600), 0.0, 40.0)]
+
+
+def test_alert_rules_reduce_minutes_and_report_silence(spark, data_root):
+    from spanforge.operators import alerts
+
+    spans = []
+    n = 0
+    for minute in range(5):
+        for i in range(10):
+            n += 1
+            spans.append({
+                "TraceId": f"t{n}", "SpanId": f"s{n}", "ServiceName": "api", "Timestamp": ts(minute * 60 + i),
+                "Duration": (i + 1) * 1_000_000, "StatusCode": "Error" if minute == 3 and i < 5 else "Ok",
+            })
+    rule_schema = spark.read.parquet(os.path.join(data_root, "sf0.001", "alert_rules.parquet")).schema
+    base = {"OrgId": "org_a", "name": "r", "service_name": "", "group_by": "all", "threshold_upper": 0.0,
+            "window_minutes": 5, "min_samples": 1, "no_data": "alert", "enabled": True}
+    specs = [
+        {"rule_id": 1, "signal": "traces", "metric": "count", "group_by": "service", "reducer": "sum", "comparator": "gt", "threshold": 30.0},
+        {"rule_id": 2, "signal": "traces", "metric": "error_rate", "reducer": "max", "comparator": "gt", "threshold": 0.4},
+        {"rule_id": 3, "signal": "traces", "metric": "p95_duration", "reducer": "max", "comparator": "lt", "threshold": 0.0},
+        {"rule_id": 4, "signal": "logs", "metric": "count", "service_name": "web", "reducer": "sum", "comparator": "gt", "threshold": 0.0, "min_samples": 0},
+        {"rule_id": 5, "signal": "traces", "metric": "count", "reducer": "sum", "comparator": "gt", "threshold": 0.0, "min_samples": 10},
+    ]
+    rules = spark.createDataFrame([tuple({**base, **sp}.get(f.name) for f in rule_schema.fields) for sp in specs], rule_schema)
+    t = tables_of(spark, data_root, spans=spans, logs=[{"ServiceName": "api", "Timestamp": ts(0)}], points=[{"TimeUnix": ts(0)}], alert_rules=rules)
+    got = {r["rule_id"]: r for r in alerts.evaluate_rules(spark, t).collect()}
+    assert (got[1]["GroupName"], got[1]["Value"], got[1]["Samples"], got[1]["Status"]) == ("api", 40.0, 4, "breach")
+    assert (got[2]["Value"], got[2]["Status"]) == (0.5, "breach")
+    assert (got[3]["Value"], got[3]["Status"]) == (10.0, "ok")
+    assert (got[4]["Samples"], got[4]["Status"]) == (0, "no_data")
+    assert got[5]["Status"] == "skipped"
