@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -103,8 +104,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the shared checkpoint folder for a job's side outputs."""
-    root = checkpoint_root(spark)
-    if "://" in root:
-        return f"{root.rstrip('/')}/{name}-{os.getpid()}-{id(spark)}"
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+    root = checkpoint_root(spark).rstrip("/")
+    path = f"{root}/{name}-{uuid.uuid4().hex}"
+    if "://" not in root:
+        os.makedirs(path)
+    return path
