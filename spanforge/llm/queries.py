@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanforge.llm import decontaminate, langid, packing, quality, secrets, sharding, simhash, tokenfiles
+from spanforge.llm import decontaminate, langid, packing, quality, secrets, sharding, simhash, substrings, suffixes, tokenfiles
 from spanforge.llm.tokens import default_tokenizer
 from spanforge.session import scratch_dir
 from spanforge.sources.tables import tables
@@ -20,6 +20,8 @@ SHINGLE_WORDS, SIMHASH_BITS = 4, 4
 #: Consecutive benchmark words that count as a leak.
 LEAK_WORDS = 10
 SEQUENCE_TOKENS = 2048
+#: The shortest repeats that are removed.
+REPEAT_WORDS, REPEAT_BYTES = 13, 100
 PACK_END, FILE_END = 1, 2
 
 
@@ -42,6 +44,16 @@ def near_duplicate_documents(spark: SparkSession, source) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def documents_without_repeated_passages(spark: SparkSession, source) -> DataFrame:
+    """What each document keeps when passages of earlier documents are removed."""
+    return substrings.drop_repeated_passages(tables(spark, source).documents, REPEAT_WORDS, with_text=False)
+
+
+def documents_without_repeated_bytes(spark: SparkSession, source) -> DataFrame:
+    """What each document keeps when strings that stand earlier in the corpus are removed."""
+    return suffixes.drop_repeated_bytes(tables(spark, source).documents, REPEAT_BYTES, with_text=False)
+
+
 def document_quality(spark: SparkSession, source) -> DataFrame:
     """Line-first quality counts and verdict of every document."""
     return quality.clean_lines(tables(spark, source).documents, with_text=False)
