@@ -53,6 +53,13 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def seen_before(keys: np.ndarray) -> np.ndarray:
+    """Whether an equal key stands earlier."""
+    later = np.ones(len(keys), bool)
+    later[np.unique(keys, return_index=True)[1]] = False
+    return later
+
+
 class RangeHash:
     """64-bit hashes of any ranges of a sequence, from one pass of prefix sums."""
 

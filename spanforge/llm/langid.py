@@ -98,7 +98,7 @@ def _sample(docs: DataFrame, label_col: str, id_col: str, text_col: str, per_lan
                 yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(0), pa.array([row.tobytes() for block in packed for row in block], pa.binary())], names=["label", "order", "seen"])
 
     found = rows.mapInArrow(run, "label string, order long, seen binary").orderBy("order", "label", "seen").limit(2 * most).collect()
-    seen = np.frombuffer(b"".join(r["seen"] for r in found), np.uint8).reshape(len(found), -1)
+    seen = np.frombuffer(b"".join(r["seen"] for r in found), np.uint8).reshape(len(found), (len(ORDERS) << GRAM_BITS) // 8)
     return [r["label"] for r in found], seen
 
 

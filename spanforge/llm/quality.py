@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanforge.llm.arrays import RangeHash, TextSlice, mix, text_slices, words_of
+from spanforge.llm.arrays import RangeHash, TextSlice, mix, seen_before, text_slices, words_of
 from spanforge.session import ship_package
 
 #: Phrases of cookie banners, page footers and prompts to act; matched in lower case.
@@ -71,13 +71,6 @@ def _sums(flags: np.ndarray, borders: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(flags)])[borders])
 
 
-def _seen_before(keys: np.ndarray) -> np.ndarray:
-    """Whether an equal key stands earlier."""
-    later = np.ones(len(keys), bool)
-    later[np.unique(keys, return_index=True)[1]] = False
-    return later
-
-
 def measure(part: TextSlice, rules: LineRules) -> dict[str, np.ndarray]:
     """All counts and verdicts per text, and which lines stay (``line_kept`` with ``line_borders``)."""
     data, docs = part.data, np.arange(len(part))
@@ -105,8 +98,8 @@ def measure(part: TextSlice, rules: LineRules) -> dict[str, np.ndarray]:
     breaks = np.flatnonzero(data == 10)
     line_starts = np.union1d(part.offsets[:-1], breaks + 1)
     line_starts = line_starts[line_starts < len(data)]
-    line_ends = np.append(line_starts[1:], len(data))
     borders = np.append(line_starts, len(data)) if len(line_starts) else np.zeros(1, np.int64)
+    line_ends = borders[1:]
     line_doc = np.searchsorted(part.offsets, line_starts, "right") - 1
     text_ends = line_ends - (data[line_ends - 1] == 10)
     line_first = np.searchsorted(words.starts, borders)
@@ -114,12 +107,12 @@ def measure(part: TextSlice, rules: LineRules) -> dict[str, np.ndarray]:
     has = line_words > 0
     key = mix(RangeHash(data).of(line_starts, text_ends) ^ mix(line_doc.astype(np.uint64)))
     duplicate = np.zeros(len(key), bool)
-    duplicate[has] = _seen_before(key[has])
+    duplicate[has] = seen_before(key[has])
 
     symbols, letters = _sums(_SYMBOL[data], borders), _sums(_LETTER[data], borders)
     last = data[words.ends[np.maximum(line_first[1:] - 1, 0)] - 1] if len(words) else np.zeros(len(has), np.uint8)
     word_line = np.repeat(np.arange(len(has)), line_words)
-    distinct = np.bincount(word_line[~_seen_before(mix(hashes ^ mix(word_line.astype(np.uint64))))], minlength=len(has))
+    distinct = np.bincount(word_line[~seen_before(mix(hashes ^ mix(word_line.astype(np.uint64))))], minlength=len(has))
     fails = duplicate | (symbols > rules.symbols_per_word * line_words)
     fails |= (line_words >= 3) & (_sums(_UPPER[data], borders) > rules.upper_share * np.maximum(letters, 1))
     fails |= ~_END[last] & (line_words <= rules.nav_words)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanforge.llm.arrays import Anchors, RangeHash, TextSlice, Words, text_slices, winnow, words_of
+from spanforge.llm.arrays import Anchors, RangeHash, TextSlice, Words, mix, seen_before, text_slices, winnow, words_of
 from spanforge.llm.sizes import stored
 from spanforge.session import ship_package
 
@@ -44,7 +44,13 @@ def items_of(part: TextSlice, unit: str) -> tuple[np.ndarray, np.ndarray, Words
     return RangeHash(part.data).of(words.starts, words.ends), words.first, words
 
 
-def _anchor_rows(rows: DataFrame, unit: str, seed: int, length: int) -> DataFrame:
+def _anchor_rows(rows: DataFrame, unit: str, seed: int, length: int, within: bool) -> DataFrame:
+    """Every run; ``own`` marks those that already stand further up in their own text, if this counts.
+
+    These get an anchor of their own: a text that repeats one word for pages
+    would otherwise send all its runs to one task.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, sig = (batch.column(i).to_numpy() for i in (0, 1))
@@ -55,10 +61,12 @@ def _anchor_rows(rows: DataFrame, unit: str, seed: int, length: int) -> DataFram
                     continue
                 row = np.searchsorted(borders, found.window, "right") - 1
                 runs = RangeHash(values).of(found.window, found.window + found.count + length - 1)
-                columns = [found.value.view(np.int64), runs.view(np.int64), doc[part.first + row], sig[part.first + row], (found.window - borders[row]).astype(np.int32), found.count.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "run", "doc", "sig", "start", "n"])
+                own = seen_before(mix(runs ^ mix(row.astype(np.uint64)))) if within else np.zeros(len(row), bool)
+                anchor = np.where(own, mix(runs + found.window.astype(np.uint64)), found.value)
+                columns = [own, anchor.view(np.int64), runs.view(np.int64), doc[part.first + row], sig[part.first + row], (found.window - borders[row]).astype(np.int32), found.count.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["own", "anchor", "run", "doc", "sig", "start", "n"])
 
-    return rows.mapInArrow(run, "anchor long, run long, doc long, sig int, start int, n int")
+    return rows.mapInArrow(run, "own boolean, anchor long, run long, doc long, sig int, start int, n int")
 
 
 def shared_runs(rows: DataFrame, unit: str, seed: int, length: int, within: bool) -> DataFrame:
@@ -69,11 +77,11 @@ def shared_runs(rows: DataFrame, unit: str, seed: int, length: int, within: bool
     The others share their anchor with a run that differs from them.
     """
     ship_package(rows.sparkSession)
-    anchors = _anchor_rows(rows, unit, seed, length)
+    anchors = _anchor_rows(rows, unit, seed, length, within)
     place = F.struct("doc", "sig", "start") if within else F.col("doc")
     at_anchor, in_run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "run")
     marked = anchors.withColumns({
-        "_settled": place > F.min(place).over(in_run),
+        "_settled": F.col("own") | (place > F.min(place).over(in_run)),
         "_varied": F.min("run").over(at_anchor) < F.max("run").over(at_anchor),
     })
     return stored(marked.where("_settled or _varied").select("anchor", "doc", "sig", "start", "n", F.col("_settled").alias("settled")), "runs")

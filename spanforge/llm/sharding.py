@@ -32,7 +32,6 @@ def communication_matrix(sources: list[int], shards: list[int], seed: int) -> np
         for j in range(len(shards)):
             if size == 0:
                 break
-            # The generator takes sides below 10**9; halves of larger ones are drawn in turn.
             take = _hypergeometric(rng, int(left[j]), rest - int(left[j]), size)
             matrix[i, j] = take
             rest -= int(left[j])
@@ -42,13 +41,14 @@ def communication_matrix(sources: list[int], shards: list[int], seed: int) -> np
 
 
 def _hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
-    if good + bad == 0 or draws == 0:
-        return 0
+    """Good ones among ``draws`` of all. The generator takes up to 10**9 of either; larger
+    numbers follow the normal law with the same mean and variance, which is then as close."""
     if good < 10**9 and bad < 10**9:
-        return int(rng.hypergeometric(good, bad, draws))
-    half_good, half_bad = good // 2, bad // 2
-    first = _hypergeometric(rng, half_good + half_bad, good + bad - half_good - half_bad, draws)
-    return _hypergeometric(rng, half_good, half_bad, first) + _hypergeometric(rng, good - half_good, bad - half_bad, draws - first)
+        return int(rng.hypergeometric(good, bad, draws)) if good + bad else 0
+    total = good + bad
+    share = good / total
+    spread = (draws * share * (1 - share) * (total - draws) / (total - 1)) ** 0.5
+    return min(max(round(rng.normal(draws * share, spread)), draws - bad, 0), good, draws)
 
 
 def shuffle_to_shards(rows: DataFrame, n_shards: int, seed: int = 42) -> DataFrame:
