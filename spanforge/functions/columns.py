@@ -67,17 +67,22 @@ def sample_rate() -> Column:
        ``TraceState`` (1 to 14 hex digits): ``1 / (1 - th / 16^len)``;
     3. else 1.
     """
+    return F.coalesce(explicit_rate(), threshold_rate(), F.lit(1.0))
+
+
+def explicit_rate() -> Column:
+    """The weight in the ``SampleRate`` attribute, null if it is no finite number > 0."""
     explicit = F.expr("try_cast(SpanAttributes['SampleRate'] AS DOUBLE)")
-    explicit_ok = explicit.isNotNull() & ~F.isnan(explicit) & (explicit > 0) & (explicit < F.lit(float("inf")))
+    return F.when(~F.isnan(explicit) & (explicit > 0) & (explicit < F.lit(float("inf"))), explicit)
+
+
+def threshold_rate() -> Column:
+    """The weight in the ``th:`` entry of the trace state, null without one."""
     ot_entry = F.regexp_extract(F.col("TraceState"), r"(?:^|,)\s*ot=([^,]*)", 1)
     th = F.regexp_extract(ot_entry, r"(?:^|;)th:([0-9a-fA-F]{1,14})(?:;|$)", 1)
-    th_value = F.conv(th, 16, 10).cast("double")
-    th_rate = F.lit(1.0) / (F.lit(1.0) - th_value / F.pow(F.lit(16.0), F.length(th)))
-    return (
-        F.when(explicit_ok, explicit)
-        .when(th != "", th_rate)
-        .otherwise(F.lit(1.0))
-    )
+    # Whole numbers: with 14 digits the share kept can be too small for a double next to 1.
+    every = F.expr("1L") * F.pow(F.lit(16), F.length(th)).cast("long")
+    return F.when(th != "", every.cast("double") / (every - F.conv(th, 16, 10).cast("long")).cast("double"))
 
 
 def display_name() -> Column:
@@ -92,7 +97,7 @@ def display_name() -> Column:
 
 def log_time() -> Column:
     """Log row time: ``Timestamp``, or ``ObservedTimestamp`` when it is the epoch."""
-    return F.when(F.col("Timestamp") <= F.lit("1970-01-01 00:00:00").cast("timestamp"), F.col("ObservedTimestamp")).otherwise(
+    return F.when(F.col("Timestamp") <= F.timestamp_micros(F.lit(0)), F.col("ObservedTimestamp")).otherwise(
         F.col("Timestamp")
     )
 
@@ -100,17 +105,33 @@ def log_time() -> Column:
 def floor_seconds(ts: Column | str, seconds: int) -> Column:
     """UTC floor of a timestamp to a multiple of ``seconds`` since the epoch."""
     t = F.col(ts) if isinstance(ts, str) else ts
-    if seconds == 3600:
-        return F.date_trunc("hour", t)
-    if seconds == 60:
-        return F.date_trunc("minute", t)
-    if seconds == 86400:
-        return F.date_trunc("day", t)
     micros = F.unix_micros(t)
     step = F.lit(seconds * 1_000_000)
     return F.timestamp_micros(micros - F.pmod(micros, step))
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC day of a timestamp, whatever time zone the session has."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int"))
+
+
+def last_wins(entries: Column) -> Column:
+    """A string map from ``(key, value)`` entries in which a repeated key keeps its last value."""
+    named = entries.cast("array<struct<key:string,value:string>>")
+
+    def without_earlier(all_: Column) -> Column:
+        rest = lambda i: F.slice(all_, i + 2, F.greatest(F.size(all_), F.lit(1)))
+        return F.filter(all_, lambda e, i: ~F.exists(rest(i), lambda x: x["key"] == e["key"]))
+
+    # Inside the one-element array the entries have a name, so they are built once, not once per entry.
+    return F.map_from_entries(F.transform(F.array(named), without_earlier)[0])
+
+
+def day_of(ts: Column | str) -> Column:
+    return floor_seconds(ts, 86400)
+
+
 def hour_of(ts: Column | str) -> Column:
     return floor_seconds(ts, 3600)
 

@@ -11,12 +11,6 @@ from collections import defaultdict, deque
 
 import pandas as pd
 
-# Overview score: duration + 4 ms per descendant + 250 ms for entry spans.
-DESCENDANT_WEIGHT = 4.0
-ENTRY_BOOST = 250.0
-ENTRY_KINDS = {"Server", "Consumer"}
-
-
 def _links(pdf: pd.DataFrame):
     ids = set(pdf["SpanId"])
     children = defaultdict(list)
@@ -85,111 +79,72 @@ def tree_depths(pdf: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _top_down(pdf: pd.DataFrame) -> list[tuple[str, str | None]]:
+    """Every span with its parent (None for the top of a tree), parents first.
+
+    Spans that only a cycle of parents reaches start a tree of their own.
+    """
+    _, children, roots, missing = _links(pdf)
+    order: list[tuple[str, str | None]] = []
+    placed: set[str] = set()
+    for top in [*roots, *(k for kids in missing.values() for k in kids), *pdf["SpanId"]]:
+        level = [(top, None)] if top not in placed else []
+        while level:
+            level = [(s, p) for s, p in level if s not in placed]
+            placed.update(s for s, _ in level)
+            order += level
+            level = [(child, s) for s, _ in level for child in children.get(s, ())]
+    return order
+
+
 def clock_skew(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Top-down clock-skew correction across service borders: a child in another
-    service that does not fit inside its parent, but could, is centred in it and
-    its subtree moves with it."""
-    org, trace = pdf["OrgId"].iloc[0], pdf["TraceId"].iloc[0]
-    ids, children, roots, missing = _links(pdf)
-    start = dict(zip(pdf["SpanId"], pdf["StartUs"].astype("int64")))
-    dur = dict(zip(pdf["SpanId"], pdf["DurationUs"].astype("int64")))
-    service = dict(zip(pdf["SpanId"], pdf["ServiceName"]))
-    shift = defaultdict(float)
-    adjusted = set()
-
-    def shift_subtree(node: str, amount: float) -> None:
-        stack = [node]
-        while stack:
-            n = stack.pop()
-            shift[n] += amount
-            stack.extend(children.get(n, ()))
-
-    top = list(roots) + [k for kids in missing.values() for k in kids]
-    stack = list(reversed(top))
-    seen = set()
-    while stack:
-        parent = stack.pop()
-        if parent in seen:
+    """How far each span's clock is off, judged at calls between services.
+
+    A call cannot outlast its caller. Where a child from another service sticks
+    out of a parent that is long enough to hold it, its clock is taken to be off
+    by what centres it. A span of the same service shares its parent's clock.
+    """
+    spans = {s: (int(t), int(d), svc) for s, t, d, svc in zip(pdf["SpanId"], pdf["StartUs"], pdf["DurationUs"], pdf["ServiceName"])}
+    offset: dict[str, int] = {}
+    corrected: set[str] = set()
+    for span, parent in _top_down(pdf):
+        offset[span] = offset.get(parent, 0)
+        if parent is None:
             continue
-        seen.add(parent)
-        p_start = start[parent] + shift[parent]
-        p_end = p_start + dur[parent]
-        for child in children.get(parent, ()):
-            if service[child] != service[parent]:
-                c_start = start[child] + shift[child]
-                c_end = c_start + dur[child]
-                fits = c_start >= p_start and c_end <= p_end
-                slack = dur[parent] - dur[child]
-                if not fits and slack >= 0:
-                    skew = p_start + slack / 2 - c_start
-                    adjusted.add(child)
-                    shift_subtree(child, skew)
-        stack.extend(reversed(children.get(parent, ())))
-    out = pd.DataFrame({
-        "OrgId": org, "TraceId": trace, "SpanId": list(pdf["SpanId"]), "ServiceName": list(pdf["ServiceName"]),
-        "StartUs": [start[s] for s in pdf["SpanId"]],
-        "ShiftUs": [int(round(shift[s])) for s in pdf["SpanId"]],
-        "Corrected": [s in adjusted for s in pdf["SpanId"]],
-    })
+        start, length, service = spans[span]
+        outer_start, outer_length, outer_service = spans[parent]
+        room = outer_length - length
+        lead = start + offset[span] - outer_start - offset[parent]
+        if service != outer_service and room >= 0 and not 0 <= lead <= room:
+            offset[span] += room // 2 - lead
+            corrected.add(span)
+    out = pdf[["OrgId", "TraceId", "SpanId", "ServiceName", "StartUs"]].copy()
+    out["ShiftUs"] = [offset[s] for s in out["SpanId"]]
+    out["Corrected"] = [s in corrected for s in out["SpanId"]]
     out["AdjustedStartUs"] = out["StartUs"] + out["ShiftUs"]
     return out
 
 
 def overview_budget(pdf: pd.DataFrame, budget: int) -> pd.DataFrame:
-    """Spans kept for a trace overview within ``budget``: errors and roots with
-    their ancestors always, then the highest-scoring spans with ancestors."""
-    org, trace = pdf["OrgId"].iloc[0], pdf["TraceId"].iloc[0]
-    ids, children, roots, missing = _links(pdf)
-    parent = {}
-    for sid, pid in zip(pdf["SpanId"], pdf["ParentSpanId"]):
-        parent[sid] = pid if (pid in ids and pid != sid) else None
-    size: dict[str, int] = {}
-    order = []
-    stack = [s for s in pdf["SpanId"] if parent[s] is None]
-    seen = set()
-    while stack:
-        n = stack.pop()
-        if n in seen:
-            continue
-        seen.add(n)
-        order.append(n)
-        stack.extend(children.get(n, ()))
-    for n in reversed(order):
-        size[n] = 1 + sum(size.get(c, 1) for c in children.get(n, ()))
-    total = len(pdf)
-    err = dict(zip(pdf["SpanId"], pdf["StatusCode"] == "Error"))
-    kind = dict(zip(pdf["SpanId"], pdf["SpanKind"]))
-    dur_ms = dict(zip(pdf["SpanId"], pdf["DurationMs"]))
-    selected: set[str] = set()
-    reason = {}
-
-    def add(node: str, why: str) -> None:
-        cur = node
-        first = True
-        while cur is not None and cur not in selected:
-            selected.add(cur)
-            reason[cur] = why if first else "ancestor"
-            first = False
-            cur = parent.get(cur)
-
-    if total <= budget:
-        for s in pdf["SpanId"]:
-            selected.add(s)
-            reason[s] = "fits"
-    else:
-        candidates = []
-        for s in pdf["SpanId"]:
-            if err[s] or parent[s] is None:
-                add(s, "error" if err[s] else "root")
-            else:
-                candidates.append(s)
-        scored = sorted(candidates, key=lambda s: -(dur_ms[s] + (size.get(s, 1) - 1) * DESCENDANT_WEIGHT + (ENTRY_BOOST if kind[s] in ENTRY_KINDS else 0.0)))
-        for s in scored:
-            if len(selected) >= budget:
-                break
-            add(s, "score")
-    kept = [s for s in pdf["SpanId"] if s in selected]
-    return pd.DataFrame({
-        "OrgId": org, "TraceId": trace, "SpanId": kept, "Reason": [reason[s] for s in kept],
-        "TotalSpans": total, "Truncated": total > budget,
-    })
+    """At most ``budget`` spans that tell most about a trace, each with its ancestors.
+
+    Errors come first, then the tops of trees, then the spans that took longest.
+    A span whose missing ancestors no longer fit is passed over.
+    """
+    parent = dict(_top_down(pdf))
+    facts = zip(pdf["SpanId"], pdf["StatusCode"], pdf["DurationMs"])
+    ranked = sorted((0 if status == "Error" else 1 if parent[s] is None else 2, -float(took), s) for s, status, took in facts)
+    names = ("error", "root", "duration")
+    reason: dict[str, str] = {}
+    for rank, _, span in ranked:
+        chain, above = [], span
+        while above is not None and above not in reason:
+            chain.append(above)
+            above = parent[above]
+        if len(reason) + len(chain) <= budget:
+            reason.update((s, names[rank] if s == span else "ancestor") for s in chain)
+    out = pdf.loc[pdf["SpanId"].isin(list(reason)), ["OrgId", "TraceId", "SpanId"]].copy()
+    out["Reason"] = [reason[s] for s in out["SpanId"]]
+    out["TotalSpans"] = len(pdf)
+    out["Truncated"] = len(pdf) > len(out)
+    return out

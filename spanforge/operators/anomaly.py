@@ -286,7 +286,8 @@ def incidents_from_checks(checks: DataFrame) -> DataFrame:
 
 ATTACH_WINDOW_SECONDS = 30 * 60
 REOPEN_WINDOW_SECONDS = 6 * 3600
-MAX_FINGERPRINT_ENTRIES = 50
+# The count an incident shows stops here; severity still follows every fingerprint.
+SHOWN_FINGERPRINTS = 50
 SPIKE_HEALTHY_TO_RESOLVE = 3
 
 _CONSOLIDATED_SCHEMA = (
@@ -325,10 +326,8 @@ def consolidate(pdf: pd.DataFrame) -> pd.DataFrame:
                 "Breaches": 0, "LastBreach": now, "IncidentNo": len(incidents) + 1,
             }
             incidents.append(cur)
-        if row.FingerprintHash not in cur["entries"] and len(cur["entries"]) < MAX_FINGERPRINT_ENTRIES:
+        if row.FingerprintHash not in cur["entries"] or row.Severity == "critical":
             cur["entries"][row.FingerprintHash] = row.Severity
-        elif row.FingerprintHash in cur["entries"] and row.Severity == "critical":
-            cur["entries"][row.FingerprintHash] = "critical"
         cur["Breaches"] += 1
         cur["LastBreach"] = max(cur["LastBreach"], now)
     keys = {"OrgId": pdf["OrgId"].iloc[0], "ServiceName": pdf["ServiceName"].iloc[0], "DeploymentEnv": pdf["DeploymentEnv"].iloc[0]}
@@ -337,7 +336,7 @@ def consolidate(pdf: pd.DataFrame) -> pd.DataFrame:
         sev = "critical" if "critical" in inc["entries"].values() else "warning"
         rows.append({
             **keys, "IncidentNo": inc["IncidentNo"], "FirstTriggeredAt": inc["FirstTriggeredAt"], "LastReopenedAt": inc["LastReopenedAt"],
-            "ResolvedAt": inc["ResolvedAt"], "Reopens": inc["Reopens"], "Fingerprints": len(inc["entries"]), "Breaches": inc["Breaches"], "Severity": sev,
+            "ResolvedAt": inc["ResolvedAt"], "Reopens": inc["Reopens"], "Fingerprints": min(len(inc["entries"]), SHOWN_FINGERPRINTS), "Breaches": inc["Breaches"], "Severity": sev,
         })
     return pd.DataFrame(rows, columns=[c.split(" ")[0] for c in _CONSOLIDATED_SCHEMA.split(", ")])
 

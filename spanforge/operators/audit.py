@@ -108,13 +108,13 @@ def attribute_naming_advice(spark: SparkSession, source) -> DataFrame:
 def daily_volume(spark: SparkSession, source) -> DataFrame:
     """Daily rows per signal and daily sessions per tenant."""
     t = tables(spark, source)
-    traces = t.spans.select("OrgId", F.lit("traces").alias("Signal"), F.to_date("Timestamp").alias("Day"))
-    logs = t.logs.select("OrgId", F.lit("logs").alias("Signal"), F.to_date(C.log_time()).alias("Day"))
-    metrics = t.metric_points.select("OrgId", F.lit("metrics").alias("Signal"), F.to_date("TimeUnix").alias("Day")).unionByName(
-        t.histogram_points.select("OrgId", F.lit("metrics").alias("Signal"), F.to_date("TimeUnix").alias("Day"))
+    traces = t.spans.select("OrgId", F.lit("traces").alias("Signal"), C.utc_date("Timestamp").alias("Day"))
+    logs = t.logs.select("OrgId", F.lit("logs").alias("Signal"), C.utc_date(C.log_time()).alias("Day"))
+    metrics = t.metric_points.select("OrgId", F.lit("metrics").alias("Signal"), C.utc_date("TimeUnix").alias("Day")).unionByName(
+        t.histogram_points.select("OrgId", F.lit("metrics").alias("Signal"), C.utc_date("TimeUnix").alias("Day"))
     )
     counted = traces.unionByName(logs).unionByName(metrics).groupBy("OrgId", "Signal", "Day").agg(F.count(F.lit(1)).alias("Count"))
-    sessions = t.session_rows.groupBy("OrgId", F.lit("sessions").alias("Signal"), F.to_date("StartTime").alias("Day")).agg(
+    sessions = t.session_rows.groupBy("OrgId", F.lit("sessions").alias("Signal"), C.utc_date("StartTime").alias("Day")).agg(
         F.count_distinct("SessionId").alias("Count")
     )
     return counted.unionByName(sessions)

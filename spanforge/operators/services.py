@@ -72,7 +72,7 @@ def service_overview_compare(spark: SparkSession, source, split=None) -> DataFra
     if split is None:
         bounds = spans.agg(F.min("Timestamp").alias("lo"), F.max("Timestamp").alias("hi"))
         t = bounds.select(
-            F.date_trunc("day", F.timestamp_micros(((F.unix_micros("lo") + F.unix_micros("hi")) / 2).cast("long"))).alias("T")
+            C.day_of(F.timestamp_micros(((F.unix_micros("lo") + F.unix_micros("hi")) / 2).cast("long"))).alias("T")
         )
     else:
         t = spark.range(1).select(F.lit(split).cast("timestamp").alias("T"))
@@ -164,7 +164,7 @@ def service_liveness(spark: SparkSession, source, now=None) -> DataFrame:
 def weekly_digest(spark: SparkSession, source, top: int = 10) -> DataFrame:
     """Week-on-week change per service: top services by requests and by error rate."""
     spans = spans_of(spark, source)
-    end = spans.agg((F.date_trunc("day", F.max("Timestamp")) + F.expr("INTERVAL 1 DAY")).alias("end"))
+    end = spans.agg((C.day_of(F.max("Timestamp")) + F.expr("INTERVAL 1 DAY")).alias("end"))
     rows = with_scalars(_entry_rows(spans), end)
     cur = (F.col("Timestamp") >= F.col("end") - F.expr("INTERVAL 7 DAYS")) & (F.col("Timestamp") < F.col("end"))
     prev = (F.col("Timestamp") >= F.col("end") - F.expr("INTERVAL 14 DAYS")) & (F.col("Timestamp") < F.col("end") - F.expr("INTERVAL 7 DAYS"))

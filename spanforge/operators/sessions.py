@@ -242,7 +242,7 @@ def web_funnel(spark: SparkSession, source, steps: list[str] | None = None) -> D
 def approx_distinct_visitors(spark: SparkSession, source, relative_sd: float = 0.01) -> DataFrame:
     """Approximate distinct visitors and users per host and day (HyperLogLog++)."""
     rows = tables(spark, source).session_rows
-    return rows.groupBy("OrgId", "Host", F.to_date("StartTime").alias("Day")).agg(
+    return rows.groupBy("OrgId", "Host", C.utc_date("StartTime").alias("Day")).agg(
         F.approx_count_distinct("VisitorId", relative_sd).alias("Visitors"),
         F.approx_count_distinct(F.when(F.col("UserId") != "", F.col("UserId")), relative_sd).alias("Users"),
         F.count_distinct("SessionId").alias("Sessions"),

@@ -18,15 +18,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..operators.errors import error_events, fingerprints_minutely, issues_from_minutes
 from ..functions.ranking import literal_rows
 from ..session import scratch_dir
-from ..sources.tables import tables
+from ..sources.tables import existing, tables
 
 ISSUE_KEYS = ["OrgId", "FingerprintHash"]
 
 
 def _latest(spark: SparkSession, state: str):
-    try:
-        log = spark.read.parquet(f"{state}/cursor")
-    except Exception:
+    log = existing(spark, f"{state}/cursor")
+    if log is None:
         return None, None
     row = log.orderBy(F.col("version").desc()).first()
     return (row["version"], row["cursor"]) if row else (None, None)

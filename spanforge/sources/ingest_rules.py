@@ -83,20 +83,36 @@ def span_attribute_mapping(spark: SparkSession, source) -> DataFrame:
 
 def trace_keep(trace_id: Column, keep_one_in: int) -> Column:
     """Consistent keep decision per trace: the low 56 bits of the trace id
-    (W3C randomness) compared with the rejection threshold for 1-in-N."""
+    (W3C randomness) compared with the rejection threshold for 1-in-N. Spans
+    without a trace id cannot be sampled by trace and stay."""
     randomness = F.conv(F.substring(trace_id, -14, 14), 16, 10).cast("decimal(20,0)")
     threshold = int((1 - 1.0 / keep_one_in) * (1 << 56))
-    return F.coalesce(randomness >= F.lit(threshold), F.lit(False))
+    return (F.coalesce(trace_id, F.lit("")) == "") | F.coalesce(randomness >= F.lit(threshold), F.lit(True))
 
 
 def trace_consistent_sampling(spark: SparkSession, source, keep_one_in: int = 4) -> DataFrame:
     """Whole traces kept 1 in N by trace id; each kept span carries its new
-    sampling weight (old weight times N) and the threshold in its trace state."""
+    sampling weight and threshold.
+
+    A threshold already in the trace state was applied to the same trace id, so
+    the stricter of the two holds. A ``SampleRate`` attribute comes from another
+    draw and multiplies. Spans without a trace id stay as they are.
+    """
     spans = tables(spark, source).spans
     kept = spans.filter(trace_keep(F.col("TraceId"), keep_one_in))
-    th = format((int((1 - 1.0 / keep_one_in) * (1 << 56))) >> 0, "014x").rstrip("0") or "0"
+    th = format(int((1 - 1.0 / keep_one_in) * (1 << 56)), "014x").rstrip("0") or "0"
+    state, before = F.col("TraceState"), C.threshold_rate()
+    weight = F.coalesce(C.explicit_rate() * keep_one_in, F.greatest(before, F.lit(float(keep_one_in))))
+    marked = (
+        F.when(before >= keep_one_in, state)
+        .when(before.isNotNull(), F.regexp_replace(state, "th:[0-9a-fA-F]{1,14}", f"th:{th}"))
+        .when(state == "", F.lit(f"ot=th:{th}"))
+        .when(state.rlike("(^|,)\\s*ot="), F.regexp_replace(state, "(^|,)(\\s*)ot=", f"$1$2ot=th:{th};"))
+        .otherwise(F.concat(F.lit(f"ot=th:{th},"), state))
+    )
+    sampled = F.col("TraceId") != ""
     return kept.select(
         "OrgId", "TraceId", "SpanId", "ServiceName", "Timestamp",
-        (C.sample_rate() * keep_one_in).alias("SampleRate"),
-        F.when(F.col("TraceState") == "", F.lit(f"ot=th:{th}")).otherwise(F.col("TraceState")).alias("TraceState"),
+        F.when(sampled, weight).otherwise(C.sample_rate()).alias("SampleRate"),
+        F.when(sampled, marked).otherwise(state).alias("TraceState"),
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..functions import columns as C
 from .tables import tables
 
 SAMPLE_LINE = r"^([a-zA-Z_:][a-zA-Z0-9_:]*)(?:\{(.*)\})?[ \t]+([^ \t]+)(?:[ \t]+(-?[0-9]+))?[ \t]*$"
@@ -63,7 +64,7 @@ def parse_samples(scrapes: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = parsed.filter(valid)
     keys = F.regexp_extract_all("labels_text", F.lit(LABEL_PAIR), 1)
     vals = F.regexp_extract_all("labels_text", F.lit(LABEL_PAIR), 2)
-    good = good.withColumn("labels", F.map_from_arrays(keys, F.transform(vals, _unescape)))
+    good = good.withColumn("labels", C.last_wins(F.arrays_zip(keys.alias("key"), F.transform(vals, _unescape).alias("value"))))
     name = F.col("name")
     candidates = F.array(
         F.struct(F.lit(0).alias("p"), name.alias("family")),
@@ -90,7 +91,7 @@ OUTPUT = ["scrape_id", "OrgId", "MetricType", "MetricName", "ServiceName", "Time
 
 
 def _with_instance(labels):
-    return F.map_concat(labels, F.create_map(F.lit("instance"), F.col("instance")))
+    return F.map_concat(F.map_filter(labels, lambda k, v: k != "instance"), F.create_map(F.lit("instance"), F.col("instance")))
 
 
 def points_from_samples(samples: DataFrame) -> DataFrame:

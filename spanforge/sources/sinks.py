@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..operators.rollups import SERVICE_OVERVIEW_HOURLY
+from ..functions import columns as C
 from ..session import scratch_dir
 from .tables import tables
 
@@ -25,7 +26,7 @@ SCRAPE_MAX_ROWS_PER_TARGET = 10_000
 
 def append_rollup(df: DataFrame, target: str, time_col: str) -> None:
     """Append pre-aggregated rows to a rollup table partitioned by UTC day of ``time_col``."""
-    df.withColumn("Day", F.to_date(time_col)).write.mode("append").partitionBy("Day").parquet(target)
+    df.withColumn("Day", C.utc_date(time_col)).write.mode("append").partitionBy("Day").parquet(target)
 
 
 def backfill_rollup(
@@ -47,14 +48,14 @@ def backfill_rollup(
     partitions. Returns the days written.
     """
     if days is None:
-        days = sorted(r["d"] for r in raw.select(F.to_date(raw_time_col).alias("d")).distinct().collect() if r["d"] is not None)
+        days = sorted(r["d"] for r in raw.select(C.utc_date(raw_time_col).alias("d")).distinct().collect() if r["d"] is not None)
     for i in range(0, len(days), days_per_chunk):
         chunk = days[i:i + days_per_chunk]
         lo = dt.datetime.combine(chunk[0], dt.time())
         hi = dt.datetime.combine(chunk[-1], dt.time()) + dt.timedelta(days=1)
         rows = raw.filter((F.col(raw_time_col) >= F.lit(lo)) & (F.col(raw_time_col) < F.lit(hi)))
-        rows = rows.filter(F.to_date(raw_time_col).isin(*chunk))
-        out = build(rows).withColumn("Day", F.to_date(rollup_time_col))
+        rows = rows.filter(C.utc_date(raw_time_col).isin(*chunk))
+        out = build(rows).withColumn("Day", C.utc_date(rollup_time_col))
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("Day").parquet(target)
     return days
 

@@ -9,6 +9,7 @@ needs, so Parquet column pruning and filter push-down reach the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SIGNAL_TABLES = (
@@ -53,6 +54,16 @@ class Tables:
         return self.get(name)
 
 
+def existing(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """A Parquet dataset a job may have written before, or None if there is none yet."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def tables(spark: SparkSession, source) -> Tables:
     """Normalise a folder path or an existing :class:`Tables`."""
     if isinstance(source, Tables):

@@ -128,10 +128,10 @@ def test_error_events_fingerprint_and_4xx(spark, data_root):
     t = tables_of(spark, data_root, spans=rows)
     ev = {r["SpanId"]: r for r in errors.error_events_extract(spark, t).collect()}
     assert set(ev) == {"a", "c"}
-    assert ev["a"]["TopFrame"] == "    at handler (/app/src/h.ts)"
-    assert ev["a"]["FingerprintFrames"] == "    at handler (/app/src/h.ts)\n    at next (/app.js)"
+    assert ev["a"]["TopFrame"] == "at handler (/app/src/h.ts)"
+    assert ev["a"]["FingerprintFrames"] == "at handler (/app/src/h.ts)\nat next (/app.js)"
     assert ev["a"]["ErrorLabel"] == "Error" and ev["a"]["MessageSignature"] == "boom #"
-    assert ev["c"]["ErrorLabel"] == "Quota 77" and ev["c"]["MessageSignature"] == "code=#|title=\"Quota #\""
+    assert ev["c"]["ErrorLabel"] == "Quota 77" and ev["c"]["MessageSignature"] == "code,title Quota #"
 
 
 def test_counter_rate_drops_resets_and_repeats(spark, data_root):
