@@ -225,4 +225,6 @@ def read_token_files(spark: SparkSession, files: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(source.doc_ids[at:to], mask=source.nulls[at:to]), pa.array(start + ends[at:to] - lengths), pa.array(lengths), column], names=["doc_id", "start", "n_tokens", "ids"])
                     at = to
 
-    return files.select("file", "start").mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
+    # One task for each file: a short list of names would otherwise end up in a single partition.
+    spread = files.select("file", "start").repartition(max(1, files.count()))
+    return spread.mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
