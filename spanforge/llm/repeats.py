@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanforge.llm.arrays import Anchors, RangeHash, TextSlice, Words, mix, seen_before, text_slices, winnow, words_of
+from spanforge.llm.arrays import Anchors, RangeHash, TextSlice, Words, text_slices, winnow, words_of
 from spanforge.llm.sizes import stored
 from spanforge.session import ship_package
 
@@ -44,11 +44,11 @@ def items_of(part: TextSlice, unit: str) -> tuple[np.ndarray, np.ndarray, Words
     return RangeHash(part.data).of(words.starts, words.ends), words.first, words
 
 
-def _anchor_rows(rows: DataFrame, unit: str, seed: int, length: int, within: bool) -> DataFrame:
-    """Every run; ``own`` marks those that already stand further up in their own text, if this counts.
+def _anchor_rows(rows: DataFrame, unit: str, seed: int, length: int) -> DataFrame:
+    """``(anchor, run, doc, sig, starts, n)``: each different run of a text, with all its places there.
 
-    These get an anchor of their own: a text that repeats one word for pages
-    would otherwise send all its runs to one task.
+    A text that repeats one word for pages thus gives a few rows, not thousands
+    with the same anchor.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,12 +61,15 @@ def _anchor_rows(rows: DataFrame, unit: str, seed: int, length: int, within: boo
                     continue
                 row = np.searchsorted(borders, found.window, "right") - 1
                 runs = RangeHash(values).of(found.window, found.window + found.count + length - 1)
-                own = seen_before(mix(runs ^ mix(row.astype(np.uint64)))) if within else np.zeros(len(row), bool)
-                anchor = np.where(own, mix(runs + found.window.astype(np.uint64)), found.value)
-                columns = [own, anchor.view(np.int64), runs.view(np.int64), doc[part.first + row], sig[part.first + row], (found.window - borders[row]).astype(np.int32), found.count.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["own", "anchor", "run", "doc", "sig", "start", "n"])
+                order = np.lexsort((found.window, runs, row))
+                first = np.flatnonzero(np.append(True, (np.diff(row[order]) != 0) | (runs[order][1:] != runs[order][:-1])))
+                starts = pa.ListArray.from_arrays(np.append(first, len(order)).astype(np.int32), (found.window - borders[row])[order].astype(np.int32))
+                at = order[first]
+                owner = part.first + row[at]
+                columns = [found.value[at].view(np.int64), runs[at].view(np.int64), doc[owner], sig[owner], starts, found.count[at].astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names=["anchor", "run", "doc", "sig", "starts", "n"])
 
-    return rows.mapInArrow(run, "own boolean, anchor long, run long, doc long, sig int, start int, n int")
+    return rows.mapInArrow(run, "anchor long, run long, doc long, sig int, starts array<int>, n int")
 
 
 def shared_runs(rows: DataFrame, unit: str, seed: int, length: int, within: bool) -> DataFrame:
@@ -77,14 +80,17 @@ def shared_runs(rows: DataFrame, unit: str, seed: int, length: int, within: bool
     The others share their anchor with a run that differs from them.
     """
     ship_package(rows.sparkSession)
-    anchors = _anchor_rows(rows, unit, seed, length, within)
-    place = F.struct("doc", "sig", "start") if within else F.col("doc")
+    anchors = _anchor_rows(rows, unit, seed, length)
+    place = F.struct("doc", "sig", F.col("starts")[0]) if within else F.col("doc")
     at_anchor, in_run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "run")
     marked = anchors.withColumns({
-        "_settled": F.col("own") | (place > F.min(place).over(in_run)),
+        "_later": place > F.min(place).over(in_run),
         "_varied": F.min("run").over(at_anchor) < F.max("run").over(at_anchor),
     })
-    return stored(marked.where("_settled or _varied").select("anchor", "doc", "sig", "start", "n", F.col("_settled").alias("settled")), "runs")
+    marked = marked.where(F.col("_later") | F.col("_varied") | (F.lit(within) & (F.size("starts") > 1)))
+    spread = marked.select("anchor", "doc", "sig", "n", "_later", "_varied", F.posexplode("starts").alias("_nth", "start"))
+    settled = F.col("_later") | (F.lit(within) & (F.col("_nth") > 0))
+    return stored(spread.where(settled | F.col("_varied")).select("anchor", "doc", "sig", "start", "n", settled.alias("settled")), "runs")
 
 
 def with_open_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
