@@ -148,3 +148,36 @@ def overview_budget(pdf: pd.DataFrame, budget: int) -> pd.DataFrame:
     out["TotalSpans"] = len(pdf)
     out["Truncated"] = len(pdf) > len(out)
     return out
+
+
+def waterfall(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Depth and place from top to bottom of every span that a root leads to.
+
+    Each missing parent becomes a root of its own that starts with its first child.
+    """
+    _, children, roots, missing = _links(pdf)
+    start = dict(zip(pdf["SpanId"], pdf["StartUs"]))
+    start |= {parent: min(start[kid] for kid in kids) for parent, kids in missing.items()}
+    children |= missing
+
+    def last_first(spans):
+        return sorted(spans, key=lambda s: (start[s], s), reverse=True)
+
+    place: dict[str, tuple[int, int]] = {}
+    stack = [(root, 0) for root in last_first([*roots, *missing])]
+    while stack:
+        span, depth = stack.pop()
+        place[span] = (depth, len(place) + 1)
+        stack += [(kid, depth + 1) for kid in last_first(children.get(span, ()))]
+
+    out = pdf[pdf["SpanId"].isin(list(place))].assign(IsPlaceholder=False)
+    if missing:
+        made = pd.DataFrame({
+            "OrgId": pdf["OrgId"].iloc[0], "TraceId": pdf["TraceId"].iloc[0], "SpanId": list(missing), "ParentSpanId": "",
+            "SpanName": "Missing Span", "ServiceName": "unknown", "StartUs": [start[s] for s in missing], "DurationMs": 0.0,
+            "StatusCode": "Unset", "IsPlaceholder": True,
+        })
+        out = pd.concat([out, made], ignore_index=True) if len(out) else made
+    out["Depth"] = [place[s][0] for s in out["SpanId"]]
+    out["Position"] = [place[s][1] for s in out["SpanId"]]
+    return out

@@ -3,7 +3,9 @@ label audits and infrastructure views (pods, hosts, database storage)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ..functions import columns as C
 from ..functions.ranking import keep_keys, top_k_global, top_k_per_group, with_scalars
@@ -50,21 +52,22 @@ def map_identity(col: str):
     return F.to_json(F.array_sort(F.map_entries(F.col(col))))
 
 
-def counter_points(points: DataFrame) -> DataFrame:
+def counter_points(points: DataFrame, *labels: Column) -> DataFrame:
     """Monotonic sum points, NaN excluded, exact repeated rows once, with a
-    fixed-width series hash (tenant, name, service, both maps, start epoch)."""
+    fixed-width series hash (tenant, name, service, both maps, start epoch).
+    ``labels`` are taken from the maps and kept beside it."""
     rows = points.filter(F.col("IsMonotonic") & (F.col("MetricType") == "sum") & ~F.isnan("Value")).select(
         "OrgId", "MetricName", "ServiceName", "StartTimeUnix", "TimeUnix", "Value",
-        map_identity("Attributes").alias("ak"), map_identity("ResourceAttributes").alias("rk"),
+        map_identity("Attributes").alias("ak"), map_identity("ResourceAttributes").alias("rk"), *labels,
     )
     rows = rows.dropDuplicates(["OrgId", "MetricName", "ServiceName", "ak", "rk", "StartTimeUnix", "TimeUnix", "Value"])
     return rows.withColumn("series", F.xxhash64("OrgId", "MetricName", "ServiceName", "ak", "rk", "StartTimeUnix"))
 
 
-def counter_deltas(points: DataFrame) -> DataFrame:
+def counter_deltas(points: DataFrame, *labels: Column) -> DataFrame:
     """Per point: the increase since the previous point of the same series and
     start epoch (first point none, negative deltas dropped)."""
-    rows = counter_points(points)
+    rows = counter_points(points, *labels)
     w = Window.partitionBy("series", "OrgId", "MetricName", "ServiceName", "ak", "rk", "StartTimeUnix").orderBy("TimeUnix", "Value")
     with_prev = rows.withColumn("prev", F.lag("Value").over(w)).withColumn("prev_t", F.lag("TimeUnix").over(w))
     deltas = with_prev.filter(F.col("prev").isNotNull()).withColumn("delta", F.col("Value") - F.col("prev"))
@@ -186,3 +189,48 @@ def storage_runway(spark: SparkSession, source, capacity_bytes: float = 1e12) ->
         F.lit(NO_RUNWAY_DAYS)
     )
     return agg.select("OrgId", "Database", "Points", slope.alias("Slope"), "Latest", runway.alias("RunwayDays"))
+
+
+NETWORK_METRIC = "system.network.io"
+
+
+def host_inventory(spark: SparkSession, source, stale_seconds: int = 300) -> DataFrame:
+    """Hosts with CPU and memory use, network bytes and when each last reported."""
+    points = points_of(spark, source)
+    host = C.attr("ResourceAttributes", "host.name").alias("Host")
+    reported = points.filter((host != "") & ~F.isnan("Value"))
+    rows = reported.select("OrgId", host, "MetricName", "MetricType", "ServiceName", "StartTimeUnix", "TimeUnix", "Value", map_identity("Attributes").alias("ak"), map_identity("ResourceAttributes").alias("rk")).distinct()
+    cpu, memory = (F.when(F.col("MetricName") == name, F.col("Value")) for name in HOST_METRICS)
+    use = rows.groupBy("OrgId", "Host").agg(
+        F.avg(cpu).alias("AvgCpu"), F.max(cpu).alias("MaxCpu"), F.avg(memory).alias("AvgMemory"), F.max(memory).alias("MaxMemory"),
+        F.max("TimeUnix").alias("LastSeen"),
+    )
+    moved = counter_deltas(reported.filter(F.col("MetricName") == NETWORK_METRIC), host, C.attr("Attributes", "direction").alias("direction"))
+    network = moved.groupBy("OrgId", "Host").agg(
+        F.sum(F.when(F.col("direction") == "receive", F.col("delta"))).alias("received"),
+        F.sum(F.when(F.col("direction") == "transmit", F.col("delta"))).alias("sent"),
+    )
+    out = with_scalars(use.join(network, ["OrgId", "Host"], "left"), points.agg(F.max("TimeUnix").alias("end")))
+    return out.select(
+        "OrgId", "Host", "AvgCpu", "MaxCpu", "AvgMemory", "MaxMemory",
+        F.coalesce("received", F.lit(0.0)).alias("BytesReceived"), F.coalesce("sent", F.lit(0.0)).alias("BytesSent"), "LastSeen",
+        (F.unix_micros("end") - F.unix_micros("LastSeen") > stale_seconds * 1_000_000).alias("Stale"),
+    )
+
+
+def metrics_summary(spark: SparkSession, source, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """Points, series and services per metric name and type, from ``start`` to ``end``, both included."""
+    t = tables(spark, source)
+    columns = ["OrgId", "MetricName", "MetricType", "ServiceName", "TimeUnix", "ResourceAttributes", "Attributes"]
+    points = t.metric_points.select(*columns).unionByName(t.histogram_points.withColumn("MetricType", F.lit("histogram")).select(*columns))
+    inside = C.all_of([F.col("TimeUnix") >= start if start is not None else None, F.col("TimeUnix") <= end if end is not None else None])
+    series = points.filter(inside).groupBy(
+        "OrgId", "MetricName", "MetricType", "ServiceName", map_identity("ResourceAttributes").alias("rk"), map_identity("Attributes").alias("ak")
+    ).agg(F.count(F.lit(1)).alias("n"), F.min("TimeUnix").alias("first"), F.max("TimeUnix").alias("last"))
+    return series.groupBy("OrgId", "MetricName", "MetricType").agg(
+        F.sum("n").alias("Points"),
+        F.count(F.lit(1)).alias("Series"),
+        F.count_distinct(F.nullif("ServiceName", F.lit(""))).alias("Services"),
+        F.min("first").alias("FirstSeen"),
+        F.max("last").alias("LastSeen"),
+    )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions import columns as C
+from ..functions.facets import facet_counts
 from ..functions.ranking import top_k_per_group, with_scalars
 from .traces import QUANTILE_ACCURACY, covered_seconds, spans_of
 
@@ -201,3 +202,13 @@ def weekly_digest(spark: SparkSession, source, top: int = 10) -> DataFrame:
     )
     cols = ["OrgId", "List", "Rank", "ServiceName", "Requests", "ErrorRate", "ChangePct", "IsNew"]
     return by_requests.select(*cols).unionByName(by_errors.select(*cols))
+
+
+def services_facets(spark: SparkSession, source) -> DataFrame:
+    """Entry spans per environment, namespace, commit and service."""
+    return facet_counts(spans_of(spark, source).filter(C.is_entry_span()), {
+        "environment": C.deployment_env(),
+        "namespace": C.attr("ResourceAttributes", "service.namespace"),
+        "commit_sha": C.attr("ResourceAttributes", "deployment.commit_sha"),
+        "service": F.col("ServiceName"),
+    })

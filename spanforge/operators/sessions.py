@@ -7,12 +7,14 @@ on their scalar columns where a query counts each event once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from ..functions import columns as C
 from ..functions import text as X
+from ..functions.facets import facet_counts
 from ..functions.ranking import top_k_per_group, with_each_literal
 from ..sources.tables import tables
+from .metrics import map_identity
 
 EVENT_IDENTITY = ["OrgId", "SessionId", "Timestamp", "Seq", "Type", "Url", "Level", "Message", "NetStatus", "TraceId"]
 IDLE_GAP_MS = 15_000
@@ -293,3 +295,44 @@ def dropped_event_types(spark: SparkSession, source) -> DataFrame:
     """Rows dropped by the ingest clean-up, counted per type."""
     events = tables(spark, source).session_events
     return events.filter(~F.col("Type").isin(*ALLOWED_EVENT_TYPES)).groupBy("Type").agg(F.count(F.lit(1)).alias("Dropped"))
+
+
+def length_bound(duration_ms: Column) -> Column:
+    """Lower bound of a session length's bucket; bounds grow from one second by the root of two."""
+    # The small addend keeps a length that lies on a bound from falling below it by rounding.
+    steps = F.greatest(F.floor(2 * F.log2(duration_ms / 1000) + 1e-9), F.lit(0))
+    return F.round(1000 * F.pow(F.lit(2.0), steps / 2)).cast("long")
+
+
+def session_facets(spark: SparkSession, source) -> DataFrame:
+    """Sessions per service, browser, country, device and length, those with errors, and typical lengths."""
+    sessions = newest_sessions(tables(spark, source).session_rows)
+    lasted = F.col("DurationMs") > 0
+    counts = facet_counts(sessions, {
+        "service": F.col("ServiceName"),
+        "browser": F.col("BrowserName"),
+        "country": F.col("Country"),
+        "device": F.col("DeviceType"),
+        "errors": F.when(F.col("ErrorCount") > 0, "true"),
+        "duration_bucket": F.when(lasted, length_bound(F.col("DurationMs")).cast("string")),
+    })
+    typical = sessions.filter(lasted).groupBy("OrgId").agg(F.percentile("DurationMs", [0.5, 0.95]).alias("p"))
+    named = F.array(*[F.struct(F.lit(name), F.floor(F.col("p")[i] + 0.5)) for i, name in enumerate(("p50", "p95"))])
+    stats = typical.select("OrgId", F.lit("duration_stat").alias("FacetType"), F.inline(named).alias("Value", "Count"))
+    return counts.unionByName(stats)
+
+
+def session_transcript(spark: SparkSession, source, session: str | None = None, problems_only: bool = False) -> DataFrame:
+    """Events of one session, or of all, in order, with problems marked."""
+    events = tables(spark, source).session_events
+    if session is not None:
+        events = events.filter(F.col("SessionId") == session)
+    events = events.withColumn("attributes_key", map_identity("Attributes")).dropDuplicates([*EVENT_IDENTITY, "attributes_key"])
+    in_order = Window.partitionBy("OrgId", "SessionId").orderBy("Timestamp", "Seq", "Type", "Url", "Message")
+    wrong = (F.col("Type") == "error") | ((F.col("Type") == "console") & (F.col("Level") == "error")) | ((F.col("Type") == "network") & (F.col("NetStatus") >= 400))
+    told = events.select(
+        "OrgId", "SessionId", F.row_number().over(in_order).alias("Position"), "Timestamp",
+        ((F.unix_micros("Timestamp") - F.unix_micros(F.min("Timestamp").over(in_order))) / 1000).alias("OffsetMs"),
+        "Seq", "Type", "Url", "Level", "Message", "NetStatus", "TraceId", "Attributes", F.coalesce(wrong, F.lit(False)).alias("WentWrong"),
+    )
+    return told.filter("WentWrong") if problems_only else told
