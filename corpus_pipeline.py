@@ -22,29 +22,39 @@ from spanforge.llm.tokens import default_tokenizer
 from spanforge.sources.tables import tables
 
 
-def _of_ids(docs: DataFrame, verdicts: DataFrame, keep) -> DataFrame:
-    """The documents whose verdict, found by id, satisfies ``keep``; rows without id are judged by their own null row."""
-    verdicts = verdicts.withColumnRenamed("doc_id", "_id").where(keep).select("_id").distinct()
-    return docs.join(verdicts, docs["doc_id"].eqNullSafe(verdicts["_id"]), "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with the column ``_row``: the id, missing ones last, and a hash of the text.
+
+    Ids may be null or repeat. Rows that agree in id and text get the same
+    verdicts, so the key needs no numbering that a second read could change.
+    """
+    return docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text")))
+
+
+def _judged(docs: DataFrame, verdicts: DataFrame, keep) -> DataFrame:
+    """The rows from :func:`_keyed` whose verdict satisfies ``keep``."""
+    return docs.join(verdicts.where(keep).select("_row").distinct(), "_row", "left_semi")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language is recognised: those without text or without letters."""
-    found = langid.identify(docs, langid.train(docs))
-    return _of_ids(docs, found, F.col("lang_pred") != langid.UNKNOWN)
+    rows = _keyed(docs)
+    found = langid.identify(rows, langid.train(docs), id_col="_row")
+    return _judged(rows, found, F.col("lang_pred") != langid.UNKNOWN).drop("_row")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, SHINGLE_WORDS, SIMHASH_BITS)
-    kept = _of_ids(docs, groups, F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return kept.dropDuplicates(["doc_id"])
+    """Keep the first document of each near-duplicate group, by id and then by text hash."""
+    rows = _keyed(docs)
+    groups = simhash.near_duplicates(rows, SHINGLE_WORDS, SIMHASH_BITS, id_col="_row")
+    return _judged(rows, groups, F.col("_row") == F.col("component_id")).dropDuplicates(["_row"]).drop("_row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a window of a benchmark item."""
-    found = decontaminate.contamination(docs, tables(spark, sf_dir).benchmark, LEAK_WORDS)
-    return _of_ids(docs, found, F.col("n_hit") == 0)
+    rows = _keyed(docs)
+    found = decontaminate.contamination(rows, tables(spark, sf_dir).benchmark, LEAK_WORDS, id_col="_row")
+    return _judged(rows, found, F.col("n_hit") == 0).drop("_row")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
