@@ -37,9 +37,16 @@ def _judged(docs: DataFrame, verdicts: DataFrame, keep) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language is recognised: those without text or without letters."""
+    """Drop documents in which no language is recognised: those without text or without letters.
+
+    The languages are learned from the labels in ``docs``. Without any label all
+    texts that have a letter stay.
+    """
+    model = langid.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = _keyed(docs)
-    found = langid.identify(rows, langid.train(docs), id_col="_row")
+    found = langid.identify(rows, model, id_col="_row")
     return _judged(rows, found, F.col("lang_pred") != langid.UNKNOWN).drop("_row")
 
 

@@ -44,3 +44,10 @@ def test_rows_are_judged_one_by_one(spark, data_root):
 
     mixed = docs.union(spark.createDataFrame([(None, "12 34", "en"), (7, None, "en")], docs.schema))
     assert corpus_pipeline.keep_known_languages(spark, mixed, folder).count() == len(rows)
+
+
+def test_unlabelled_documents_stay(spark, data_root):
+    texts = [prose(1), "日本語", "12 34 --", " ", "", None]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, os.path.join(data_root, "sf0.001"))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1]
