@@ -10,6 +10,9 @@ shard, and each shard gets a suffix array of its own, built by induced sorting:
 3. all others are induced from them in two passes over the buckets of first
    characters, each bucket taken as a whole.
 
+An anchor with more surroundings than fit a shard is replaced by longer ones,
+chosen from the same windows.
+
 The permuted common-prefix array then tells which neighbours share a string of
 the full length, and the earliest place of each such string stays.
 """
@@ -22,14 +25,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spanforge.llm.arrays import RangeHash, text_slices
+from spanforge.llm.arrays import RangeHash, text_slices, winnow
 from spanforge.llm.repeats import NO_ID, covered_items, keyed, list_of, shared_runs, with_open_runs, with_repeats
+from spanforge.llm.sizes import hinted, stored
 
 #: Bytes in an anchor.
 SEED_BYTES = 16
-#: Bytes of a shard that are sorted together; a group with one anchor is never cut.
+#: Bytes of a shard that are sorted together. A group with one anchor is never
+#: cut; one with more bytes is dealt out anew by longer anchors.
 SHARD_BYTES = 1 << 20
 
 
@@ -231,6 +237,53 @@ def _repeats_in_shards(contexts: DataFrame, length: int) -> DataFrame:
     return contexts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "doc long, sig int, start int, n int")
 
 
+def _anchored(contexts: DataFrame, seed: int, length: int) -> DataFrame:
+    """The windows of ``contexts`` as runs with anchors of ``seed`` bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc, sig, start = (batch.column(i).to_numpy() for i in (1, 2, 3))
+            for part in text_slices(batch.column(4)):
+                found = winnow(part.data, part.offsets, seed, length)
+                row = np.searchsorted(part.offsets, found.window, "right") - 1
+                data, last = part.data.tobytes(), found.window + found.count + length - 1
+                strings = [data[x:y] for x, y in zip(found.window.tolist(), last.tolist())]
+                owner, begin = part.first + row, found.window - part.offsets[row]
+                columns = [found.value.view(np.int64), doc[owner], sig[owner], (start[owner] + begin).astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(strings, pa.binary())], names=["anchor", "doc", "sig", "start", "bytes"])
+
+    return contexts.mapInArrow(run, contexts.schema)
+
+
+def _large(groups: DataFrame, size: Column) -> DataFrame:
+    """The anchors whose rows have more bytes than a shard."""
+    return stored(groups.groupBy("anchor").agg(F.sum(size).alias("size")).where(F.col("size") > SHARD_BYTES).select("anchor"), "large")
+
+
+def _repeats(placed: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """``(doc, sig, start, n)``: the repeated windows of all open runs.
+
+    Windows of a large anchor meet again on anchors of over half their length,
+    which a short common phrase cannot fill. Where a long common passage ends,
+    even these have too many surroundings; there each window is compared as a
+    whole, by an aggregate that no task has to hold.
+    """
+    large = _large(runs.where("not settled"), F.col("n") + length - 1)
+    if large.isEmpty():
+        return _repeats_in_shards(_contexts(with_open_runs(placed, runs), length), length)
+    usual, common = (runs.join(hinted(large), "anchor", how) for how in ("left_anti", "left_semi"))
+    found = _repeats_in_shards(_contexts(with_open_runs(placed, usual), length), length)
+    spread = stored(_anchored(_contexts(with_open_runs(placed, common), length), (SEED_BYTES + length) // 2, length), "contexts")
+    large = _large(spread, F.octet_length("bytes"))
+    found = found.union(_repeats_in_shards(spread.join(hinted(large), "anchor", "left_anti"), length))
+    if large.isEmpty():
+        return found
+    place = F.struct("doc", "sig", "start")
+    windows = stored(_anchored(spread.join(hinted(large), "anchor", "left_semi"), length, length).drop("bytes"), "windows")
+    first = windows.groupBy("anchor").agg(F.min(place).alias("_first"))
+    return found.union(windows.join(first, "anchor").where(place > F.col("_first")).select("doc", "sig", "start", F.lit(1).alias("n")))
+
+
 def drop_repeated_bytes(docs: DataFrame, length: int, with_text: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, n_bytes, n_removed, n_spans, kept_sha256, kept_bytes)`` of every row.
 
@@ -245,7 +298,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int, with_text: bool = True, id
     rows = keyed(docs, id_col, text_col)
     runs = shared_runs(rows, "byte", SEED_BYTES, length, within=True)
     placed = rows.repartition("doc", "sig")  # the texts move once, for both uses
-    found = _repeats_in_shards(_contexts(with_open_runs(placed, runs), length), length)
+    found = _repeats(placed, runs, length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
