@@ -2,7 +2,7 @@
 
 Three formats are searched by pattern: assignments to a name such as
 ``password``, access key ids, and long hexadecimal strings. Other long strings
-of letters and digits are judged by their Shannon entropy: a window slides over
+of letters, digits or both are judged by their Shannon entropy: a window slides over
 the string, the counts of the character that leaves and of the one that enters
 are updated, and the string is reported if the entropy of some window reaches
 the limit of its character class. Common harmless forms are on an allow-list.
@@ -25,18 +25,27 @@ ASSIGN_HINT = r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}"""
 HEX_LONG = r"[0-9a-f]{24,}"
 ACCESS_LONG = r"AKIA[A-Z0-9]{16,}"
 
-#: Strings worth measuring: 20 characters or more, with a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+#: Strings worth measuring: 20 characters or more, with a digit or letters of both cases.
+CANDIDATE = (
+    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{20})"
+    r"(?=[A-Za-z+/_=-]*[0-9]|[a-z+/_=-]*[A-Z][A-Z+/_=-]*[a-z]|[A-Z+/_=-]*[a-z][a-z+/_=-]*[A-Z])[A-Za-z0-9+/_=-]+"
+)
 WINDOW = 20
 
+#: A small letter alone between others, as random strings have but names do not,
+#: save for the plural of an abbreviation and words of two letters.
+LONE_LETTER = r"(?<=[^a-z])[a-rt-z](?<!Am|An|At|Be|By|Do|Go|He|Id|If|In|Is|It|Me|My|No|Of|Ok|On|Or|To|Up|We)(?![a-z])"
+
 #: Forms that look random but are no secrets: UUIDs, dates and times, numbers
-#: with separators, file and URL paths, words joined by hyphens or underscores.
+#: with separators, file and URL paths, words joined by hyphens or underscores,
+#: long words and names in camel case.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"[0-9]{4}-[0-9]{2}-[0-9]{2}[0-9A-Za-z_-]*",
     r"[0-9+/_=-]+",
     r"/?([a-z0-9_-]{1,16}/)+[a-z0-9_-]{0,16}",
     r"([A-Z]?[a-z]+[0-9]{0,4}[-_])+[A-Z]?[a-z]*[0-9]{0,4}",
+    rf"(?!.*{LONE_LETTER})[A-Za-z+/_=-]+",
 )
 
 
@@ -51,6 +60,7 @@ class CharacterClass:
 #: The first class that fits counts. Twenty random characters reach about 3.4
 #: bits from 16 different ones and 4.1 from 64.
 CLASSES = (
+    CharacterClass(r"[A-Za-z+/_=-]+", 3.6),
     CharacterClass(r"[0-9a-fA-F]+", 3.0),
     CharacterClass(r"[0-9a-z]+|[0-9A-Z]+", 3.5),
     CharacterClass(r"[A-Za-z0-9+/_=-]+", 3.7),
