@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 SLICE_BYTES = 1 << 21
 
@@ -19,6 +20,10 @@ SLICE_BYTES = 1 << 21
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+#: Bytes with A-Z in lower case.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -78,6 +83,20 @@ class RangeHash:
         return mix((self._prefix[length:] - self._prefix[:n]) * self._down[:n] + np.uint64(length))
 
 
+#: Longer byte ranges are hashed one by one. :class:`RangeHash` is a sum, and
+#: different texts with equal sums can be written down from some hundred values on.
+SUMMED = 32
+
+
+def content_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of byte ranges: equal bytes have equal hashes, wherever they stand."""
+    out = RangeHash(data).of(starts, ends)
+    long = np.flatnonzero(ends - starts > SUMMED)
+    view = memoryview(np.ascontiguousarray(data))
+    out[long] = np.fromiter((xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(starts[long].tolist(), ends[long].tolist())), np.uint64, len(long))
+    return out
+
+
 @dataclass
 class TextSlice:
     """Some texts of a batch: rows ``first`` to ``last``, their bytes end to end, and where each begins."""
@@ -128,11 +147,11 @@ class Words:
         return np.diff(self.first)
 
 
-def words_of(part: TextSlice) -> Words:
-    """Maximal runs of bytes that are not ASCII white space, never across two texts."""
+def words_of(part: TextSlice, separators: np.ndarray = _IS_SPACE) -> Words:
+    """Maximal runs of bytes that are no separators (by default ASCII white space), never across two texts."""
     n = len(part.data)
     inside = np.zeros(n + 2, bool)
-    inside[1:-1] = ~_IS_SPACE[part.data]
+    inside[1:-1] = ~separators[part.data]
     edge = np.zeros(n + 1, bool)
     edge[part.offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanforge.llm.arrays import RangeHash, TextSlice, mix, seen_before, text_slices, words_of
+from spanforge.llm.arrays import LOWER, RangeHash, TextSlice, content_hashes, mix, seen_before, text_slices, words_of
 from spanforge.session import ship_package
 
 #: Phrases of cookie banners, page footers and prompts to act; matched in lower case.
@@ -47,8 +47,6 @@ def _table(chars: bytes) -> np.ndarray:
 _SYMBOL = _table(b"#*$%&|<>")
 _UPPER = _table(bytes(range(65, 91)))
 _LETTER = _UPPER | _table(bytes(range(97, 123)))
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 #: Bytes that begin a character.
 _FIRST = (np.arange(256) & 0xC0) != 0x80
 #: ASCII ends of a sentence or a quotation. Other scripts' marks are not ASCII and pass too.
@@ -77,7 +75,7 @@ def measure(part: TextSlice, rules: LineRules) -> dict[str, np.ndarray]:
     words = words_of(part)
     n_words = words.counts()
     word_doc = np.repeat(docs, n_words)
-    hashes = RangeHash(data).of(words.starts, words.ends)
+    hashes = content_hashes(data, words.starts, words.ends)
     solid = np.zeros(len(data) + 1, np.int64)
     np.add.at(solid, words.starts, 1)
     np.add.at(solid, words.ends, -1)
@@ -105,7 +103,7 @@ def measure(part: TextSlice, rules: LineRules) -> dict[str, np.ndarray]:
     line_first = np.searchsorted(words.starts, borders)
     line_words = np.diff(line_first)
     has = line_words > 0
-    key = mix(RangeHash(data).of(line_starts, text_ends) ^ mix(line_doc.astype(np.uint64)))
+    key = mix(content_hashes(data, line_starts, text_ends) ^ mix(line_doc.astype(np.uint64)))
     duplicate = np.zeros(len(key), bool)
     duplicate[has] = seen_before(key[has])
 
@@ -117,8 +115,12 @@ def measure(part: TextSlice, rules: LineRules) -> dict[str, np.ndarray]:
     fails |= (line_words >= 3) & (_sums(_UPPER[data], borders) > rules.upper_share * np.maximum(letters, 1))
     fails |= ~_END[last] & (line_words <= rules.nav_words)
     fails |= (line_words >= rules.long_line) & (distinct < rules.distinct_share * line_words)
-    for found in _BOILERPLATE.finditer(_LOWER[data].tobytes()):
-        fails[np.searchsorted(line_starts, found.start(), "right") - 1] = True
+    # A line feed between the texts keeps phrases from spanning two of them.
+    inner = part.offsets[1:-1]
+    apart = np.insert(LOWER[data], inner, 10).tobytes()
+    phrases = np.fromiter((m.start() for m in _BOILERPLATE.finditer(apart)), np.int64)
+    phrases -= np.searchsorted(inner + np.arange(1, len(part)), phrases, "right")
+    fails[np.searchsorted(line_starts, phrases, "right") - 1] = True
     fails &= has
 
     chars = _sums(word_char, part.offsets)

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanforge.llm import decontaminate, langid, packing, quality, secrets, sharding, simhash, substrings, suffixes, tokenfiles
+from spanforge.llm import decontaminate, jaccard, langid, lexical, packing, quality, secrets, sharding, simhash, substrings, suffixes, tokenfiles, tries
+from spanforge.llm.sizes import stored
 from spanforge.llm.tokens import default_tokenizer
 from spanforge.session import scratch_dir
 from spanforge.sources.tables import tables
@@ -23,6 +24,12 @@ SEQUENCE_TOKENS = 2048
 #: The shortest repeats that are removed.
 REPEAT_WORDS, REPEAT_BYTES = 13, 100
 PACK_END, FILE_END = 1, 2
+#: Conversations whose ids share a twentyfold opened with the same up to three turns.
+SAME_OPENING, OPENING_TURNS = 20, 3
+#: Words in an n-gram, and the share of n-grams in percent that similar documents have in common.
+NGRAM_WORDS, NGRAM_PERCENT = 4, 85
+#: Search hits for each benchmark item.
+HITS = 10
 
 
 def held_out(doc_id: Column) -> Column:
@@ -97,3 +104,23 @@ def document_secrets(spark: SparkSession, source) -> DataFrame:
     base = F.filter("secrets", lambda s: s["kind"] < secrets.KINDS.index("entropy"))
     digest = F.sha2(secrets.spans_text(base).cast("binary"), 256)
     return found.select("doc_id", of_kind("assign"), of_kind("access"), of_kind("hex"), digest.alias("base_sha256"), secrets.spans_text(F.col("secrets")).alias("spans"))
+
+
+def conversation_trie(spark: SparkSession, source) -> DataFrame:
+    """Prefix trie of all conversations after those of a group share their opening turns."""
+    turns = stored(tries.numbered_turns(tables(spark, source).conversations), "conversation-turns")
+    shared = F.crc32(F.col("conv_id").cast("string")) % (OPENING_TURNS + 1)
+    rebuilt = tries.share_openings(turns, SAME_OPENING, shared, OPENING_TURNS)
+    return tries.prefix_trie(rebuilt, turns.where("n = 1").select("conv_id"))
+
+
+def similar_documents(spark: SparkSession, source) -> DataFrame:
+    """Number of n-grams of every document, and its group of similar ones."""
+    return jaccard.similar_documents(tables(spark, source).documents, NGRAM_WORDS, NGRAM_PERCENT)
+
+
+def benchmark_search(spark: SparkSession, source) -> DataFrame:
+    """The documents that fit each benchmark item best."""
+    data = tables(spark, source)
+    found = lexical.search(data.documents, data.benchmark, HITS)
+    return found.select("item_id", "rank", "doc_id", "score")

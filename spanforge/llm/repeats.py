@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanforge.llm.arrays import Anchors, RangeHash, TextSlice, Words, text_slices, winnow, words_of
+from spanforge.llm.arrays import Anchors, RangeHash, TextSlice, Words, content_hashes, text_slices, winnow, words_of
 from spanforge.llm.sizes import stored
 from spanforge.session import ship_package
 
@@ -41,7 +41,7 @@ def items_of(part: TextSlice, unit: str) -> tuple[np.ndarray, np.ndarray, Words
     if unit == "byte":
         return part.data, part.offsets, None
     words = words_of(part)
-    return RangeHash(part.data).of(words.starts, words.ends), words.first, words
+    return content_hashes(part.data, words.starts, words.ends), words.first, words
 
 
 def _anchor_rows(rows: DataFrame, unit: str, seed: int, length: int) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-from spanforge.llm.arrays import RangeHash, TextSlice
+from spanforge.llm.arrays import TextSlice, content_hashes
 
 #: Distinct text pieces whose ids a worker remembers; beyond it, it starts anew.
 REMEMBERED = 1 << 21
@@ -95,7 +95,7 @@ class TokenEncoder:
             self._forget()
         borders = _pieces(part)
         starts, ends = borders[:-1], borders[1:]
-        keys, sample, which = np.unique(RangeHash(part.data).of(starts, ends), return_index=True, return_inverse=True)
+        keys, sample, which = np.unique(content_hashes(part.data, starts, ends), return_index=True, return_inverse=True)
         at = np.searchsorted(self._known, keys)
         new = np.ones(len(keys), bool)
         inside = at < len(self._known)
