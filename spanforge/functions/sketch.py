@@ -1,20 +1,17 @@
-"""Mergeable quantile state: relative-error log buckets with summed weights.
-
-Spark's built-in quantile sketches carry no weights, while span latency
-quantiles must count each stored span as many times as its sampling weight.
-The state used here is a sorted array of ``struct<b int, w double, v double>``:
-``b`` is the log bucket of a value (``floor(ln v / ln GAMMA)``, values <= 0 in
-one bucket below all others), ``w`` the summed weight and ``v`` the smallest
-value seen in the bucket. It is built with two ordinary aggregations
-(``(keys, b)`` then ``keys``), so the partial step runs map-side and one hot key
-never ships its raw rows to a single task; the state per key is bounded by the
-number of occupied buckets (about 2 300 per decade at GAMMA = 1.001), not by
-the number of rows. States of several keys or time buckets merge by summing
-``w`` and taking the minimum ``v`` per ``b``.
-
-A quantile is read as the value of the first bucket whose running weight
-reaches ``q`` times the total, so the rank error is at most the weight of one
-bucket, a 0.1 % wide value range.
+"""Mergeable quantile state with bounded rank error, for weighted rows.
+
+The state is an array of ``struct<v double, w double>`` sorted by value: ``w``
+rows, by weight, lie at or near ``v``. It is built from evenly spaced quantiles
+of the rows, so what is bounded is the rank of an answer and not its value;
+latencies may lie as close together as they like. States of several keys, hours
+or minutes merge by pooling their entries and thinning them out to evenly spaced
+weights again, which adds at most half a step of ``1 / POINTS`` each time.
+
+Spark's quantile sketch counts every row once. Spans stand for as many requests
+as their sampling weight says, so rows are first grouped by weight, of which a
+service has few, and each group brings its entries with its own weight.
+
+:func:`exact_quantile` gives exact values in two passes where no state is kept.
 """
 
 from __future__ import annotations
@@ -23,12 +20,19 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+#: Entries of a full state; the rank of an answer is off by half a step per merge.
+POINTS = 200
+#: Inverse rank error of the quantiles that a state is built from.
+ACCURACY = 2000
+#: Weights this close to each other, as a ratio, are averaged.
+SAME_WEIGHT = 1.005
+
+HIST_TYPE = "array<struct<v:double,w:double>>"
+
 GAMMA = 1.001
 _LOG_GAMMA = math.log(GAMMA)
 _ZERO_BUCKET = -(2**31) + 1
 
-HIST_TYPE = "array<struct<b:int,w:double,v:double>>"
-
 
 def value_bucket(value: Column) -> Column:
     """Log bucket of a value; values <= 0 share the lowest bucket."""
@@ -42,6 +46,42 @@ def value_bucket(value: Column) -> Column:
 _MERGE = {"sum": F.sum, "min": F.min, "max": F.max, "any": F.first}
 
 
+def _named(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _entries(points: Column, weight: Column) -> Column:
+    """The state of rows of total ``weight`` with the sorted quantiles ``points``; equal ones share an entry."""
+
+    def runs(p: Column) -> Column:
+        ends = F.filter(F.sequence(F.lit(0), F.size(p) - 1), lambda i: F.coalesce(F.get(p, i) < F.get(p, i + 1), F.lit(True)))
+        return _named(ends, lambda e: F.transform(e, lambda i, j: F.struct(F.get(p, i).alias("v"), ((i - F.coalesce(F.get(e, j - 1), F.lit(-1))) * weight / POINTS).alias("w"))))
+
+    return F.coalesce(_named(points, runs), F.array()).cast(HIST_TYPE)
+
+
+def _thinned(entries: Column) -> Column:
+    """A state with at most :data:`POINTS` entries from any number of them."""
+    zero = F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("steps"), F.array().cast(HIST_TYPE).alias("out"))
+
+    def thin(every: Column, total: Column) -> Column:
+        def step(state: Column, x: Column) -> Column:
+            now = state["sum"] + x["w"]
+            steps = F.floor(now * POINTS / total + 0.5).cast("int")
+            entry = F.struct(x["v"].alias("v"), ((steps - state["steps"]) * total / POINTS).alias("w"))
+            out = F.when(steps > state["steps"], F.concat(state["out"], F.array(entry))).otherwise(state["out"])
+            return F.struct(now.alias("sum"), steps.alias("steps"), out.alias("out"))
+
+        return F.aggregate(every, zero, step, lambda state: state["out"])
+
+    def weigh(every: Column) -> Column:
+        total = F.aggregate(every, F.lit(0.0), lambda s, x: s + x["w"])
+        return F.when(F.size(every) <= POINTS, every).otherwise(_named(total, lambda t: thin(every, t)))
+
+    return _named(F.array_sort(entries), weigh)
+
+
 def histogram_agg(
     df: DataFrame,
     keys: list[str],
@@ -54,22 +94,19 @@ def histogram_agg(
 
     ``partials`` maps an output name to ``(aggregate, merge)`` where the
     aggregate is decomposable and ``merge`` is one of sum, min, max, any; these
-    are computed in the same two passes, so the input is scanned once.
+    are computed in the same scan. All aggregation starts before the shuffle, so
+    a hot key never sends its rows to one task.
     """
     partials = partials or {}
-    w = weight if weight is not None else F.lit(1.0)
-    staged = df.withColumn("__b", value_bucket(value)).withColumn("__v", value.cast("double")).withColumn("__w", w.cast("double"))
-    first = staged.groupBy(*keys, "__b").agg(
-        F.sum("__w").alias("__sw"),
-        F.min("__v").alias("__mv"),
-        *[agg.alias(name) for name, (agg, _) in partials.items()],
-    )
-    return first.groupBy(*keys).agg(
-        *[_MERGE[merge](name).alias(name) for name, (_, merge) in partials.items()],
-        F.array_sort(F.collect_list(F.struct(F.col("__b").alias("b"), F.col("__sw").alias("w"), F.col("__mv").alias("v")))).alias(
-            hist_name
-        ),
-    )
+    aggregates = [agg.alias(name) for name, (agg, _) in partials.items()]
+    points = F.percentile_approx(value.cast("double"), [(i + 0.5) / POINTS for i in range(POINTS)], ACCURACY)
+    if weight is None:
+        found = df.groupBy(*keys).agg(points.alias("__points"), F.count(value).cast("double").alias("__weight"), *aggregates)
+        return found.select(*keys, *partials, _entries(F.col("__points"), F.col("__weight")).alias(hist_name))
+    group = F.round(F.log(weight.cast("double")) / math.log(SAME_WEIGHT)).cast("int")
+    alike = df.withColumn("__group", group).groupBy(*keys, "__group").agg(points.alias("__points"), F.sum(F.when(value.isNotNull(), weight)).alias("__weight"), *aggregates)
+    states = alike.select(*keys, *partials, _entries(F.col("__points"), F.col("__weight")).alias(hist_name))
+    return merge_histograms(states, keys, hist_name, {name: merge for name, (_, merge) in partials.items()})
 
 
 def merge_histograms(
@@ -83,23 +120,8 @@ def merge_histograms(
     ``partials`` maps a column to its merge (sum, min, max, any).
     """
     partials = partials or {}
-    exploded = df.select(*keys, *partials.keys(), F.posexplode(hist_col).alias("__pos", "__h"))
-    # Only the first exploded entry of a row carries the row's partial values,
-    # so sums are not multiplied by the number of buckets.
-    first = exploded.groupBy(*keys, F.col("__h.b").alias("__b")).agg(
-        F.sum("__h.w").alias("__sw"),
-        F.min("__h.v").alias("__mv"),
-        *[
-            _MERGE[m](F.when(F.col("__pos") == 0, F.col(c))).alias(c) if m == "sum" else _MERGE[m](F.col(c)).alias(c)
-            for c, m in partials.items()
-        ],
-    )
-    return first.groupBy(*keys).agg(
-        *[_MERGE[m](c).alias(c) for c, m in partials.items()],
-        F.array_sort(F.collect_list(F.struct(F.col("__b").alias("b"), F.col("__sw").alias("w"), F.col("__mv").alias("v")))).alias(
-            hist_col
-        ),
-    )
+    merged = df.groupBy(*keys).agg(*[_MERGE[m](c).alias(c) for c, m in partials.items()], F.flatten(F.collect_list(hist_col)).alias(hist_col))
+    return merged.withColumn(hist_col, _thinned(F.col(hist_col)))
 
 
 def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float, out: str) -> DataFrame:
@@ -126,22 +148,17 @@ def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float, out: st
     return ranked.filter(F.col("__r") == F.col("__k")).select(*keys, F.col("__v").alias(out))
 
 
-def hist_total(hist_col: str = "hist") -> Column:
-    return F.aggregate(F.col(hist_col), F.lit(0.0), lambda acc, x: acc + x["w"])
-
-
 def hist_quantile(q: float, hist_col: str = "hist") -> Column:
     """Value at quantile ``q`` of a sorted state column (null for an empty state)."""
-    h = F.col(hist_col)
-    target = F.lit(float(q)) * hist_total(hist_col)
     init = F.struct(F.lit(0.0).alias("c"), F.lit(None).cast("double").alias("v"))
-    found = F.aggregate(
-        h,
-        init,
-        lambda acc, x: F.struct(
+
+    def find(h: Column) -> Column:
+        total = F.aggregate(h, F.lit(0.0), lambda acc, x: acc + x["w"])
+        # Weights are sums of fractions: a rank that is met exactly must not be missed by rounding.
+        return _named(total * q * (1 - 1e-9), lambda target: F.aggregate(h, init, lambda acc, x: F.struct(
             (acc["c"] + x["w"]).alias("c"),
             F.when(acc["v"].isNull() & ((acc["c"] + x["w"]) >= target), x["v"]).otherwise(acc["v"]).alias("v"),
-        ),
-        lambda acc: acc["v"],
-    )
-    return F.when(F.size(h) > 0, F.coalesce(found, F.try_element_at(h, F.lit(-1))["v"]))
+        ), lambda acc: acc["v"]))
+
+    h = F.col(hist_col)
+    return F.when(F.size(h) > 0, F.coalesce(_named(h, find), F.try_element_at(h, F.lit(-1))["v"]))

@@ -19,6 +19,7 @@ from ..functions import columns as C
 from ..functions.ranking import with_each_literal, with_scalars
 from ..functions.sketch import exact_quantile
 from ..session import ship_package
+from ..sources.tables import tables
 from .errors import error_events
 from .traces import spans_of
 
@@ -377,3 +378,33 @@ def rolling_error_counts(spark: SparkSession, source, step_seconds: int = ROLLIN
     w = Window.partitionBy("OrgId", "ServiceName").orderBy("b").rowsBetween(-k, -1)
     out = filled.withColumn("Count", F.coalesce(F.sum("n").over(w), F.lit(0)).cast("long")).filter(F.col("b") >= F.col("first_t"))
     return out.select("OrgId", "ServiceName", F.timestamp_micros("b").alias("T"), "Count")
+
+
+ERROR_SEVERITIES = ("error", "fatal", "critical")
+LOG_STORM_MIN_ERRORS = 30
+
+
+def log_volume_anomaly(spark: SparkSession, source) -> DataFrame:
+    """Error logs per service, environment and hour against the matching hours of the week before.
+
+    Rates are per minute. An hour is ``skipped`` with too few samples or errors,
+    and ``breached`` above a threshold that follows the spread of the samples.
+    """
+    keys = ["OrgId", "ServiceName", "DeploymentEnv", "Hour"]
+    hourly = tables(spark, source).logs.groupBy("OrgId", "ServiceName", C.deployment_env().alias("DeploymentEnv"), C.hour_of(C.log_time()).alias("Hour")).agg(
+        F.count_if(F.lower("SeverityText").isin(*ERROR_SEVERITIES)).alias("ErrorLogs")
+    )
+    later = with_each_literal(hourly, BASELINE_LAGS, ["lag_hours"]).select(
+        *keys[:3], (F.col("Hour") + F.make_dt_interval(hours=F.col("lag_hours"))).alias("Hour"), (F.col("ErrorLogs") / 60).alias("rate")
+    )
+    samples = hourly.join(later, keys, "left").groupBy(*keys).agg(F.first("ErrorLogs").alias("ErrorLogs"), F.array_sort(F.collect_list("rate")).alias("rates"))
+    judged = samples.withColumn("Samples", F.size("rates")).withColumn("Median", _sorted_median(F.col("rates")))
+    judged = judged.withColumn("off", F.array_sort(F.transform("rates", lambda x: F.abs(x - F.col("Median")))))
+    m, spread = F.col("Median"), F.greatest(_sorted_median(F.col("off")) * MAD_TO_SIGMA, F.lit(0.5), 0.25 * F.col("Median"))
+    judged = judged.withColumn("Threshold", F.when(F.col("Samples") > 0, F.greatest(m + 4 * spread, 2 * m, m + 0.5)))
+    status = (
+        F.when((F.col("Samples") < MIN_BASELINE_SAMPLES) | (F.col("ErrorLogs") < LOG_STORM_MIN_ERRORS), "skipped")
+        .when(F.col("ErrorLogs") / 60 > F.col("Threshold"), "breached")
+        .otherwise("healthy")
+    )
+    return judged.select(*keys, "ErrorLogs", "Samples", "Median", "Threshold", status.alias("Status"))

@@ -4,9 +4,9 @@ Every rollup is a pure function ``raw DataFrame -> partial aggregate rows``
 (``*_partials``) plus a ``finalize`` that turns partial rows into the reported
 columns. Partials only hold decomposable values (sums, minima, maxima) and the
 mergeable quantile state of :mod:`spanforge.functions.sketch`, so partials of
-different micro-batches, days or minutes re-aggregate exactly; the incremental
-writers in :mod:`spanforge.plans.rollup_store` and the streaming twins append
-partials and merge them at read time.
+different micro-batches, days or minutes re-aggregate; the stored tables of
+:mod:`spanforge.plans.rollup_tables` and the streaming twins keep partials and
+merge them at read time.
 """
 
 from __future__ import annotations

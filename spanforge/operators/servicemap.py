@@ -9,7 +9,7 @@ are hash-partitioned by trace, so no tenant or service skew reaches one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..functions import columns as C
 from ..functions import sketch as S
@@ -21,22 +21,23 @@ from .traces import spans_of
 SPAN_KEY = ["OrgId", "TraceId", "SpanId"]
 
 
-def call_pairs(spans: DataFrame) -> DataFrame:
+def call_pairs(spans: DataFrame, called: Column | None = None) -> DataFrame:
     """Parent (client/producer) and child (server/consumer) pairs across services.
 
-    Repeated span rows count once (identity OrgId, TraceId, SpanId).
+    Repeated span rows count once (identity OrgId, TraceId, SpanId). ``called``
+    is a filter on the children, such as their time.
     """
-    unique = spans.dropDuplicates(SPAN_KEY)
-    parents = unique.filter(F.col("SpanKind").isin(*C.PARENT_KINDS)).select(
+    parents = spans.filter(F.col("SpanKind").isin(*C.PARENT_KINDS)).select(
         "OrgId",
         "TraceId",
         F.col("SpanId").alias("pid"),
         F.col("ServiceName").alias("SourceService"),
         C.attr("SpanAttributes", "server.address").alias("ParentServerAddress"),
     )
-    children = unique.filter(F.col("SpanKind").isin(*C.ENTRY_KINDS)).select(
+    children = spans.filter(F.col("SpanKind").isin(*C.ENTRY_KINDS) & (called if called is not None else F.lit(True))).select(
         "OrgId",
         "TraceId",
+        "SpanId",
         F.col("ParentSpanId").alias("pid"),
         F.col("ServiceName").alias("TargetService"),
         "Timestamp",
@@ -45,7 +46,7 @@ def call_pairs(spans: DataFrame) -> DataFrame:
         C.deployment_env().alias("DeploymentEnv"),
         C.sample_rate().alias("w"),
     )
-    pairs = parents.join(children, ["OrgId", "TraceId", "pid"])
+    pairs = parents.dropDuplicates(["OrgId", "TraceId", "pid"]).join(children.dropDuplicates(SPAN_KEY).drop("SpanId"), ["OrgId", "TraceId", "pid"])
     return pairs.filter(F.col("SourceService") != F.col("TargetService"))
 
 

@@ -336,3 +336,44 @@ def session_transcript(spark: SparkSession, source, session: str | None = None,
         "Seq", "Type", "Url", "Level", "Message", "NetStatus", "TraceId", "Attributes", F.coalesce(wrong, F.lit(False)).alias("WentWrong"),
     )
     return told.filter("WentWrong") if problems_only else told
+
+
+PAGE_FILTERS = ("Host", "Path")
+SESSION_FILTERS = ("Country", "DeviceType", "BrowserName", "UtmSource", "VisitorIsNew")
+DESKTOP_CHECKOUT = {"Path": "/checkout", "DeviceType": "desktop"}
+
+
+def web_segment_report(spark: SparkSession, source, filters: dict | None = None) -> DataFrame:
+    """Daily sessions, visitors and page views of one audience.
+
+    ``filters`` maps names in :data:`PAGE_FILTERS` and :data:`SESSION_FILTERS` to
+    values; the default is desktop sessions that saw the checkout. Filters on
+    pages hold for sessions too, which need one page view that meets them all,
+    and filters on sessions hold for their page views.
+    """
+    filters = DESKTOP_CHECKOUT if filters is None else filters
+    data, session = tables(spark, source), ["OrgId", "SessionId"]
+
+    def meets(names: tuple[str, ...]) -> Column | None:
+        parts = [F.col(name) == filters[name] for name in names if name in filters]
+        return C.all_of(parts) if parts else None
+
+    of_page, of_session = meets(PAGE_FILTERS), meets(SESSION_FILTERS)
+    events = data.session_events.where("Type = 'navigation'").withColumn("__attributes", map_identity("Attributes"))
+    host, path = C.url_parts(F.col("Url"))
+    views = events.dropDuplicates([*EVENT_IDENTITY, "__attributes"]).select(*session, "Timestamp", F.regexp_replace(host, r"^www\.", "").alias("Host"), path.alias("Path"))
+    sessions = newest_sessions(data.session_rows)
+    if of_page is not None:
+        views = views.where(of_page & (F.col("Path") != ""))
+    if of_session is not None:
+        sessions = sessions.where(of_session)
+    counted_views = views.join(sessions.select(*session), session, "left_semi") if of_session is not None else views
+    counted = sessions.join(views.select(*session), session, "left_semi") if of_page is not None else sessions
+    known = F.col("VisitorId") != ""
+    per_day = counted.groupBy("OrgId", C.utc_date("StartTime").alias("Day")).agg(
+        F.count(F.lit(1)).alias("Sessions"), F.count_distinct(F.when(known, F.col("VisitorId"))).alias("Visitors"),
+        F.count_if(F.col("VisitorIsNew") == 1).alias("NewSessions"), F.count_if(known).alias("Identified"),
+        F.count_if(known & (F.col("PageViews") <= 1)).alias("Bounced"),
+    )
+    viewed = counted_views.groupBy("OrgId", C.utc_date("Timestamp").alias("Day")).agg(F.count(F.lit(1)).alias("PageViews"))
+    return per_day.join(viewed, ["OrgId", "Day"], "full_outer").na.fill(0)

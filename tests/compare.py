@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 
-TABLES = ["spans", "logs", "metric_points", "histogram_points", "session_rows", "session_events", "otlp_exports", "scrape_bodies", "alert_rules"]
+TABLES = ["spans", "logs", "metric_points", "histogram_points", "session_rows", "session_events", "otlp_exports", "scrape_bodies", "edge_groups", "alert_rules"]
 
 
 def duckdb_frame(folder, sql):
