@@ -39,8 +39,10 @@ SLICE_BYTES, SHINGLES_AT_ONCE = 1 << 23, 1 << 22
 FREQUENT = 100
 #: Sets below two to this power are too small to leave shingles out of the count: all theirs are treated as rare.
 SMALL = 6
+#: The largest groups of a set, by which two sets that meet often know where to be compared.
+LARGEST = 8
 #: Pivots of a group in the first round, and how their number grows.
-PIVOTS, MORE_PIVOTS = 2, 8
+PIVOTS, MORE_PIVOTS = 2, 16
 
 
 def _missing(n, percent: int):
@@ -90,6 +92,11 @@ def text_classes(rows: DataFrame, length: int) -> DataFrame:
     return rows.mapInArrow(run, f"id {id_type}, text_hash long, words binary, n long")
 
 
+def _sums_by_name(names: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    found, which = np.unique(names, return_inverse=True)
+    return found, np.bincount(which, weights=counts, minlength=len(found)).astype(np.int64)
+
+
 def _u32(values: np.ndarray) -> bytes:
     return values.astype("<u4").tobytes()
 
@@ -141,6 +148,14 @@ def shared_counts(rows: DataFrame, length: int, total: int) -> DataFrame:
                     out["hashes"].append(_u32(value[a:b] >> np.uint64(32)))
                 yield pa.RecordBatch.from_pydict(out, SENT)
 
+    def packed(names: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Counts on their way to the texts, dealt into blocks by name."""
+        block = names.view(np.uint64) % np.uint64(blocks)
+        order = np.argsort(block, kind="stable")
+        borders = np.searchsorted(block[order], np.arange(blocks + 1))
+        parts = [order[a:b] for a, b in zip(borders, borders[1:]) if a < b]
+        return pa.table({"block": [int(block[p[0]]) for p in parts], "names": [names[p].tobytes() for p in parts], "runs": [_u32(counts[p]) for p in parts]}, SENT.remove(3))
+
     def count(table: pa.Table) -> pa.Table:
         counts, names = [], []
         sent = [(np.frombuffer(n, "<i8"), np.frombuffer(r, "<u4").astype(np.int64), h) for n, r, h in zip(*(table.column(c).to_pylist() for c in ("names", "runs", "hashes")))]
@@ -160,10 +175,15 @@ def shared_counts(rows: DataFrame, length: int, total: int) -> DataFrame:
                 at += len(own) // 4
             names.append(name[found > 0])
             counts.append(found[found > 0])
-        return pa.table({"text_hash": np.concatenate(names), "shared": np.concatenate(counts)})
+        return packed(*_sums_by_name(np.concatenate(names), np.concatenate(counts)))
+
+    def add(table: pa.Table) -> pa.Table:
+        names, counts = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("names", "<i8"), ("runs", "<u4")))
+        return pa.table(dict(zip(("text_hash", "shared"), _sums_by_name(names, counts))))
 
     sent = rows.mapInArrow(send, "block long, names binary, runs binary, hashes binary")
-    return sent.groupBy("block").applyInArrow(count, "text_hash long, shared long").groupBy("text_hash").agg(F.sum("shared").alias("shared"))
+    counted = sent.groupBy("block").applyInArrow(count, "block long, names binary, runs binary")
+    return counted.groupBy("block").applyInArrow(add, "text_hash long, shared long")
 
 
 def _sets_of(rows: DataFrame, length: int) -> DataFrame:
@@ -185,9 +205,9 @@ def _levels(n: Column, percent: int) -> Column:
 
 
 def signatures(sets: DataFrame, percent: int, frequent: int = FREQUENT) -> DataFrame:
-    """``(signature, words, n)``; sets linked at ``percent`` similarity share at least one signature.
+    """``(signature, words, n, own)``; sets linked at ``percent`` similarity share at least one signature.
 
-    Take the linked set whose prefix ends first. If it shared no signature, it
+    ``own`` counts the shingles that no other set holds. Take the linked set whose prefix ends first. If it shared no signature, it
     would miss in its partner every rare shingle of the prefix and all but one
     of each class of frequent ones. The prefix is made just long enough for
     this to be more than it may miss.
@@ -197,17 +217,17 @@ def signatures(sets: DataFrame, percent: int, frequent: int = FREQUENT) -> DataF
     counts = tokens.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
     known = tokens.join(counts, "shingle").groupBy("words", "n").agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("known"))
     # Shingles of this set alone come first in its order; they need no signature.
-    known = known.withColumn("left", _missing(F.col("n"), percent) + 1 - (F.col("n") - F.size("known"))).where("left > 0")
-    rows = known.select("words", "n", "left", F.explode(_levels(F.col("n"), percent)).alias("level"), F.col("known.df").alias("df"), F.col("known.shingle").alias("shingle"))
+    known = known.withColumn("own", F.col("n") - F.size("known")).withColumn("left", _missing(F.col("n"), percent) + 1 - F.col("own")).where("left > 0")
+    rows = known.select("words", "n", "own", "left", F.explode(_levels(F.col("n"), percent)).alias("level"), F.col("known.df").alias("df"), F.col("known.shingle").alias("shingle"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
             out: list[np.ndarray] = []
-            lefts, levels = (batch.column(i).to_numpy() for i in (2, 3))
-            dfs, shingles = batch.column(4).flatten().to_numpy(), batch.column(5).flatten().to_numpy().view(np.uint64)
-            borders = np.concatenate([[0], np.cumsum(batch.column(4).value_lengths().to_numpy())]).tolist()
+            lefts, levels = (batch.column(i).to_numpy() for i in (3, 4))
+            dfs, shingles = batch.column(5).flatten().to_numpy(), batch.column(6).flatten().to_numpy().view(np.uint64)
+            borders = np.concatenate([[0], np.cumsum(batch.column(5).value_lengths().to_numpy())]).tolist()
             for left, level, a, b in zip(lefts.tolist(), levels.tolist(), borders, borders[1:]):
                 df, shingle = dfs[a:b], shingles[a:b]
                 common = (df >= frequent) & (level >= SMALL)
@@ -228,49 +248,74 @@ def signatures(sets: DataFrame, percent: int, frequent: int = FREQUENT) -> DataF
             times = np.array([len(o) for o in out], np.int64)
             which = pa.array(np.repeat(np.arange(len(out)), times))
             if len(which):
-                yield _batch(signature=pa.array(np.concatenate(out)), words=batch.column(0).take(which), n=batch.column(1).take(which))
+                yield _batch(signature=pa.array(np.concatenate(out)), **{c: batch.column(i).take(which) for i, c in enumerate(("words", "n", "own"))})
 
-    return rows.mapInArrow(run, "signature long, words binary, n long").distinct()
+    return rows.mapInArrow(run, "signature long, words binary, n long, own long").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``(a, b)`` of ``pairs`` that reach ``percent`` similarity."""
-    pivots = stored(sets.join(pairs.select(F.col("b").alias("words")).distinct(), "words", "left_semi"), "jaccard-pivots")
-    small = (pivots.agg(F.sum("n")).first()[0] or 0) <= SHINGLES_AT_ONCE
-    right = pivots.select(F.col("words").alias("b"), F.col("shingles").alias("y"))
-    both = pairs.join(sets.select(F.col("words").alias("a"), F.col("shingles").alias("x")), "a").join(F.broadcast(right) if small else right, "b")
+
+    def sets_of(side: str, column: str) -> DataFrame:
+        wanted = stored(pairs.select(F.col(side).alias("words")).distinct(), "jaccard-wanted")
+        return sets.join(hinted(wanted), "words", "left_semi").select(F.col("words").alias(side), F.col("shingles").alias(column))
+
+    pivots = stored(sets_of("b", "y"), "jaccard-pivots")
+    small = (pivots.agg(F.sum(F.size("y"))).first()[0] or 0) <= SHINGLES_AT_ONCE
+    both = pairs.join(sets_of("a", "x"), "a").join(F.broadcast(pivots) if small else pivots, "b")
     shared = F.size(F.array_intersect("x", "y"))
     return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
+def _groups(found: DataFrame) -> DataFrame:
+    """The rows of signatures that several sets have, with ``largest``: the few largest groups of each set."""
+    sizes = found.groupBy("signature").agg(F.count("*").alias("size")).where("size > 1")
+    met = stored(found.join(sizes, "signature"), "jaccard-groups")
+    ordered = F.sort_array(F.collect_list(F.struct("size", "signature")), asc=False)
+    largest = met.groupBy("words").agg(F.slice(ordered, 1, LARGEST)["signature"].alias("largest"))
+    return met.drop("size").join(largest, "words")
+
+
+def _can_link(percent: int) -> Column:
+    """Whether sizes allow a link: what only one of two sets holds lies outside their intersection."""
+    shared = F.least(F.col("n") - F.col("own"), F.col("m") - F.col("m_own"))
+    return 100 * shared >= percent * F.greatest(F.col("n") + F.col("m_own"), F.col("m") + F.col("own"))
+
+
 def similar_sets(sets: DataFrame, percent: int, frequent: int = FREQUENT) -> DataFrame:
     """``(node, component)``: sets connected by links of ``percent`` similarity; sets without links do not appear.
 
     A pivot is compared with all of its group and is then done. A group is done
-    when its other members are connected already. The least connected members
-    become pivots first, as only they can still add links.
+    when its other members are connected already. The first pivots are the sets
+    with the fewest shingles of their own, which stand in the middle of a group;
+    then the least connected come first, as only they can still add links. Two
+    sets that meet in several large groups are compared in one of them.
     """
-    met = stored(signatures(sets, percent, frequent), "jaccard-signatures").withColumn("done", F.lit(False))
-    links, parts, pivots = None, None, PIVOTS
+    met = stored(_groups(stored(signatures(sets, percent, frequent), "jaccard-signatures")), "jaccard-groups").withColumn("done", F.lit(False))
+    sets = stored(sets.join(hinted(stored(met.select("words").distinct(), "jaccard-able")), "words", "left_semi"), "jaccard-sets")
+    columns = ["signature", "words", "n", "own", "largest", "done"]
+    links, pivots = None, PIVOTS
+    parts = stored(met.select(F.col("words").alias("node"), F.col("words").alias("component")).limit(0), "jaccard-parts")
     while True:
-        named = met.withColumn("part", F.col("words"))
-        if parts is not None:
-            named = met.join(hinted(parts.withColumnRenamed("node", "words")), "words", "left").withColumn("part", F.coalesce("component", "words")).drop("component")
+        named = met.join(hinted(parts.withColumnRenamed("node", "words")), "words", "left").select(*columns, F.coalesce("component", "words").alias("part"))
         # Leave groups in which all members that were no pivots are connected.
-        open_ = named.groupBy("signature").agg(F.min(F.when(~F.col("done"), F.col("part"))).alias("low"), F.max(F.when(~F.col("done"), F.col("part"))).alias("high"), F.count("*").alias("m"))
-        met = named.join(open_.where("low < high").select("signature"), "signature")
+        waiting = F.when(~F.col("done"), F.col("part"))
+        open_ = named.groupBy("signature").agg(F.min(waiting).alias("low"), F.max(waiting).alias("high")).where("low < high")
+        met = named.join(open_.select("signature"), "signature").where("not done")
         sizes = met.groupBy("signature", "part").agg(F.count("*").alias("size"))
         met = stored(met.join(sizes, ["signature", "part"]), "jaccard-groups")
         if met.isEmpty():
-            return parts if parts is not None else met.select(F.col("words").alias("node"), F.col("words").alias("component"))
-        turn = F.row_number().over(Window.partitionBy("signature").orderBy("size", "words"))
-        chosen = stored(met.where("not done").withColumn("turn", turn).where(F.col("turn") <= pivots).select("signature", F.col("words").alias("b"), F.col("n").alias("m"), F.col("part").alias("other")), "jaccard-chosen")
-        pairs = met.where("not done").join(chosen, "signature").where((F.col("part") != F.col("other")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m")))
+            return parts
+        turn = F.row_number().over(Window.partitionBy("signature").orderBy("size", F.col("own") / F.col("n"), "words"))
+        first = met.select("signature", F.col("words").alias("b"), F.col("n").alias("m"), F.col("own").alias("m_own"), F.col("part").alias("other"), F.col("largest").alias("also"), turn.alias("turn"))
+        chosen = stored(first.where(F.col("turn") <= pivots).drop("turn"), "jaccard-chosen")
+        here = F.coalesce(F.array_min(F.array_intersect("largest", "also")), F.col("signature")) == F.col("signature")
+        pairs = met.join(chosen, "signature").where((F.col("part") != F.col("other")) & _can_link(percent) & here)
         found = _verified(stored(pairs.select(F.col("words").alias("a"), "b").distinct(), "jaccard-pairs"), sets, percent)
         links = stored(found if links is None else links.union(found), "jaccard-links")
         parts = stored(connected_components(links), "jaccard-parts")
         picked = chosen.select("signature", F.col("b").alias("words"), F.lit(True).alias("picked"))
-        met = met.join(picked, ["signature", "words"], "left").select("signature", "words", "n", (F.col("done") | F.col("picked").isNotNull()).alias("done"))
+        met = met.join(picked, ["signature", "words"], "left").withColumn("done", F.col("picked").isNotNull()).select(*columns)
         pivots *= MORE_PIVOTS
 
 
