@@ -38,13 +38,16 @@ LONE_LETTER = r"(?<=[^a-z])[a-rt-z](?<!Am|An|At|Be|By|Do|Go|He|Id|If|In|Is|It|Me
 
 #: Forms that look random but are no secrets: UUIDs, dates and times, numbers
 #: with separators, file and URL paths, words joined by hyphens or underscores,
-#: long words and names in camel case.
+#: long words and names in camel case. No group repeats without bound, as the
+#: stack of the pattern matcher would overflow on very long strings.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"[0-9]{4}-[0-9]{2}-[0-9]{2}[0-9A-Za-z_-]*",
     r"[0-9+/_=-]+",
-    r"/?([a-z0-9_-]{1,16}/)+[a-z0-9_-]{0,16}",
-    r"([A-Z]?[a-z]+[0-9]{0,4}[-_])+[A-Z]?[a-z]*[0-9]{0,4}",
+    # Parts of up to 16 characters between slashes.
+    r"(?=.+/)(?!.*//)(?!.*[a-z0-9_-]{17})[a-z0-9_/-]+",
+    # Words, some with a capital first or up to four digits last. Only the last one may lack small letters.
+    r"(?=.*[-_])(?!.*[A-Za-z0-9][A-Z])(?!.*[0-9][A-Za-z])(?!.*[0-9]{5})(?!(.*[-_])?(?![A-Z]?[a-z])[A-Za-z0-9]*[-_])[A-Za-z0-9_-]+",
     rf"(?!.*{LONE_LETTER})[A-Za-z+/_=-]+",
 )
 
@@ -69,34 +72,49 @@ CLASSES = (
 KINDS = ("assign", "access", "hex", "entropy")
 
 
+def _named(value: Column, use) -> Column:
+    """``use(value)`` with the value built once; an expression inside a lambda is built anew for each element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def window_entropy(text: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits, of any ``window`` consecutive characters; 0 for shorter strings."""
-    chars = F.split(text, "")
-    letters = F.array_distinct(chars)
+    """The highest Shannon entropy, in bits, of any ``window`` consecutive characters; 0 for shorter strings.
+
+    Each step costs as much as the string has different characters, so the time
+    grows with the length of the string and no faster.
+    """
     # weight(c) = c log2 c of every count; entropy = log2(window) - sum(weight) / window
     weight = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 1)])
 
-    def counts_of(part: Column) -> Column:
-        return F.transform(letters, lambda x: F.size(F.filter(part, lambda c: c == x)))
-
-    def total(counts: Column) -> Column:
-        return F.aggregate(counts, F.lit(0.0), lambda s, c: s + F.get(weight, c))
-
-    def slide(state: Column, at: Column) -> Column:
-        leaves = F.array_position(letters, F.get(chars, at - window)).cast("int") - 1
-        enters = F.array_position(letters, F.get(chars, at)).cast("int") - 1
-        out, into = F.get(state["counts"], leaves), F.get(state["counts"], enters)
-        same = leaves == enters
-        change = F.get(weight, out - 1) - F.get(weight, out) + F.get(weight, into + 1) - F.get(weight, into)
-        new = F.when(same, state["sum"]).otherwise(state["sum"] + change)
-        counts = F.transform(state["counts"], lambda c, i: c - (i == leaves).cast("int") + (i == enters).cast("int"))
-        return F.struct(counts.alias("counts"), new.alias("sum"), F.least(state["low"], new).alias("low"))
-
-    first = counts_of(F.slice(chars, 1, window))
-    start = F.struct(first.alias("counts"), total(first).alias("sum"), total(first).alias("low"))
-    steps = F.when(F.size(chars) > window, F.sequence(F.lit(window), F.size(chars) - 1)).otherwise(F.array().cast("array<int>"))
-    low = F.aggregate(steps, start, slide, lambda state: state["low"])
-    return F.when(F.size(chars) >= window, F.lit(math.log2(window)) - low / window).otherwise(0.0)
+    def lowest_sum(chars: Column, letters: Column, places: Column) -> Column:
+        """The lowest sum of weights; ``places`` holds the index in ``letters`` of each character."""
+        first = F.transform(letters, lambda x: F.size(F.filter(F.slice(chars, 1, window), lambda c: c == x)))
+
+        def slide(state: Column, at: Column) -> Column:
+            leaves, enters = F.get(places, at - window), F.get(places, at)
+            out, into = F.get(state["counts"], leaves), F.get(state["counts"], enters)
+            change = F.get(weight, out - 1) - F.get(weight, out) + F.get(weight, into + 1) - F.get(weight, into)
+            new = F.when(leaves == enters, state["sum"]).otherwise(state["sum"] + change)
+            counts = F.transform(state["counts"], lambda c, i: c - (i == leaves).cast("int") + (i == enters).cast("int"))
+            return F.struct(counts.alias("counts"), new.alias("sum"), F.least(state["low"], new).alias("low"))
+
+        def run(counts: Column) -> Column:
+            total = F.aggregate(counts, F.lit(0.0), lambda s, c: s + F.get(weight, c))
+            steps = F.when(F.size(chars) > window, F.sequence(F.lit(window), F.size(chars) - 1)).otherwise(F.array().cast("array<int>"))
+            start = F.struct(counts.alias("counts"), total.alias("sum"), total.alias("low"))
+            return F.aggregate(steps, start, slide, lambda state: state["low"])
+
+        return _named(first, run)
+
+    def measure(chars: Column) -> Column:
+        def among(letters: Column) -> Column:
+            places = F.transform(chars, lambda c: F.array_position(letters, c).cast("int") - 1)
+            return _named(places, lambda p: lowest_sum(chars, letters, p))
+
+        low = _named(F.array_distinct(chars), among)
+        return F.when(F.size(chars) >= window, F.lit(math.log2(window)) - low / window).otherwise(0.0)
+
+    return _named(F.split(text, ""), measure)
 
 
 def _is_random(text: Column) -> Column:
