@@ -33,7 +33,7 @@ from spanforge.llm.repeats import NO_ID, covered_items, keyed, list_of, shared_r
 from spanforge.llm.sizes import hinted, stored
 
 #: Bytes in an anchor.
-SEED_BYTES = 16
+SEED_BYTES = 32
 #: Bytes of a shard that are sorted together. A group with one anchor is never
 #: cut; one with more bytes is dealt out anew by longer anchors.
 SHARD_BYTES = 1 << 20
