@@ -12,8 +12,6 @@ text), so the result does not depend on partitioning.
 
 from __future__ import annotations
 
-import re
-
 import pandas as pd
 
 # Masks applied to log bodies before clustering, in this order, with the tag
@@ -27,8 +25,8 @@ MASKS = [
 WILDCARD = "<*>"
 DEPTH = 4
 SIMILARITY = 0.4
-PREFIX_TOKENS = DEPTH - 2
-_HAS_DIGIT = re.compile(r"\d")
+#: Leading tokens that messages of one branch share; the tree's other levels are its root, the length and the leaves.
+PREFIX_TOKENS = DEPTH - 3
 
 
 def sequence_similarity(template: list[str], tokens: list[str]) -> tuple[float, int]:

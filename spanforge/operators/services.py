@@ -187,7 +187,7 @@ def weekly_digest(spark: SparkSession, source, top: int = 10) -> DataFrame:
         .alias("ChangePct"),
     )
     by_requests = top_k_per_group(
-        agg.filter(F.col("Requests") > 0), ["OrgId"], [F.col("Requests").desc(), F.col("ServiceName").asc()], top, "Rank"
+        agg, ["OrgId"], [F.col("Requests").desc(), F.col("ServiceName").asc()], top, "Rank"
     ).withColumn("List", F.lit("requests")).withColumn("IsNew", F.lit(False))
     by_errors = top_k_per_group(
         agg.filter(F.col("Requests") >= 1), ["OrgId"], [F.col("ErrorRate").desc(), F.col("ServiceName").asc()], top, "Rank"

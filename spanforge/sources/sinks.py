@@ -18,15 +18,8 @@ from ..functions import columns as C
 from ..session import scratch_dir
 from .tables import tables
 
-# Scrape checks are kept for one day, and at most this many per target (the
-# cap only bites when a target is scraped more often than every 8.64 s).
+# Scrape checks are kept for one day.
 SCRAPE_RETENTION_HOURS = 24
-SCRAPE_MAX_ROWS_PER_TARGET = 10_000
-
-
-def append_rollup(df: DataFrame, target: str, time_col: str) -> None:
-    """Append pre-aggregated rows to a rollup table partitioned by UTC day of ``time_col``."""
-    df.withColumn("Day", C.utc_date(time_col)).write.mode("append").partitionBy("Day").parquet(target)
 
 
 def backfill_rollup(
@@ -75,14 +68,16 @@ def prune_history(
     time_col: str,
     now,
     max_age: dt.timedelta,
-    max_rows: int,
+    max_rows: int | None = None,
 ) -> DataFrame:
-    """Rows younger than ``max_age`` before ``now``, and per target only those
-    at least as new as its ``max_rows``-th newest row (rows tied with that
-    boundary are kept). ``rank() <= n`` is planned as a per-partition group
+    """Rows younger than ``max_age`` before ``now``. With ``max_rows``, per target
+    only those at least as new as its ``max_rows``-th newest row (rows tied with
+    that boundary are kept). ``rank() <= n`` is planned as a per-partition group
     limit ahead of the shuffle, so a target with a huge history ships at most
     its newest rows per input partition."""
     young = df.filter(F.col(time_col) >= F.lit(now).cast("timestamp") - F.lit(max_age))
+    if max_rows is None:
+        return young
     w = Window.partitionBy(*target_cols).orderBy(F.col(time_col).desc())
     return young.withColumn("__rank", F.rank().over(w)).filter(F.col("__rank") <= max_rows).drop("__rank")
 
@@ -92,10 +87,10 @@ def scrape_history_prune(
     source,
     now=None,
     retention_hours: int = SCRAPE_RETENTION_HOURS,
-    max_rows: int = SCRAPE_MAX_ROWS_PER_TARGET,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Scrape check rows that survive retention: the last day before ``now``
-    (default: the newest scrape) and at most ``max_rows`` newest per target."""
+    (default: the newest scrape), with ``max_rows`` at most so many newest per target."""
     scrapes = tables(spark, source).scrape_bodies
     if now is None:
         now = scrapes.agg(F.max("scraped_at").alias("m")).first()["m"]

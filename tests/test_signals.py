@@ -107,7 +107,7 @@ def test_log_patterns_and_template_match(spark, data_root):
     assert pats["job <uuid> finished in <*> ms"]["Count"] == 2
     assert pats["login by <email>"]["Count"] == 2
     matched = {r["Body"]: r for r in logs.log_template_match(spark, t).collect()}
-    assert matched[bodies[0]]["Parameters"] == ["12"]
+    assert matched[bodies[0]]["Parameters"] == ["81b0490e-5eb2-4d10-acc2-4d31c4b9673e", "12"]
 
 
 def test_query_key_normaliser(spark):
