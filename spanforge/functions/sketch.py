@@ -148,6 +148,31 @@ def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float, out: st
     return ranked.filter(F.col("__r") == F.col("__k")).select(*keys, F.col("__v").alias(out))
 
 
+def interpolated_quantile(df: DataFrame, keys: list[str], value: str, q: float, out: str) -> DataFrame:
+    """Exact quantile per ``keys``, on the line between the two values next to its place.
+
+    Rows are counted per log bucket first, as in :func:`exact_quantile`. The one
+    or two buckets that hold the neighbours are then counted by value, so that
+    many equal values of a hot key come down to one row before they are ordered.
+    Null values do not count.
+    """
+    rows = df.select(*keys, F.col(value).alias("__v")).where("__v is not null").withColumn("__b", value_bucket(F.col("__v")))
+    counts = rows.groupBy(*keys, "__b").agg(F.count(F.lit(1)).alias("__n"))
+    group = Window.partitionBy(*keys)
+    counts = counts.select("*", (F.sum("__n").over(group.orderBy("__b")) - F.col("__n")).alias("__before"), F.sum("__n").over(group).alias("__total"))
+    place = (F.col("__total") - 1) * F.lit(float(q))
+    low, high = F.floor(place) + 1, F.ceil(place) + 1
+    near = counts.where((F.col("__before") < high) & (F.col("__before") + F.col("__n") >= low)).select(
+        *keys, "__b", "__before", low.alias("__low"), high.alias("__high"), (place - F.floor(place)).alias("__part")
+    )
+    values = rows.join(near, [*keys, "__b"]).groupBy(*keys, "__b", "__before", "__low", "__high", "__part", "__v").agg(F.count(F.lit(1)).alias("__n"))
+    reached = values.withColumn("__to", F.col("__before") + F.sum("__n").over(Window.partitionBy(*keys, "__b").orderBy("__v")))
+    ends = reached.groupBy(*keys, "__part").agg(
+        F.min(F.when(F.col("__to") >= F.col("__low"), F.col("__v"))).alias("__from"), F.min(F.when(F.col("__to") >= F.col("__high"), F.col("__v"))).alias("__next")
+    )
+    return ends.select(*keys, (F.col("__from") + (F.col("__next") - F.col("__from")) * F.col("__part")).alias(out))
+
+
 def hist_quantile(q: float, hist_col: str = "hist") -> Column:
     """Value at quantile ``q`` of a sorted state column (null for an empty state)."""
     init = F.struct(F.lit(0.0).alias("c"), F.lit(None).cast("double").alias("v"))

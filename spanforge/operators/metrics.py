@@ -84,6 +84,32 @@ def metrics_rate(spark: SparkSession, source, bucket_seconds: int = 3600) -> Dat
     return agg.withColumn("Rate", F.col("Increase") / float(bucket_seconds))
 
 
+def counter_hours(points: DataFrame) -> DataFrame:
+    """What each counter series did in each hour: its increase within the hour, and its first and last value.
+
+    With these, rates over any range need no raw points: the increase from one
+    hour to the next lies between a last and a first value.
+    """
+    rows = counter_points(points).withColumn("Hour", C.hour_of("TimeUnix"))
+    identity = F.to_json(F.struct("OrgId", "MetricName", "ServiceName", "ak", "rk", F.unix_micros("StartTimeUnix")))
+    rows = rows.select("OrgId", "MetricName", "ServiceName", F.md5(identity).alias("Series"), "Hour", "TimeUnix", "Value")
+    keys = ["OrgId", "MetricName", "ServiceName", "Series", "Hour"]
+    step = F.col("Value") - F.lag("Value").over(Window.partitionBy(*keys).orderBy("TimeUnix", "Value"))
+    place = F.struct("TimeUnix", "Value")
+    return rows.withColumn("step", step).groupBy(*keys).agg(
+        F.sum(F.when(F.col("step") >= 0, F.col("step"))).alias("Within"), F.min_by("Value", place).alias("First"), F.max_by("Value", place).alias("Last")
+    )
+
+
+def rates_from_hours(hours: DataFrame) -> DataFrame:
+    """Hourly increase and rate per metric and service from the rows of :func:`counter_hours`."""
+    border = F.col("First") - F.lag("Last").over(Window.partitionBy("OrgId", "MetricName", "ServiceName", "Series").orderBy("Hour"))
+    steps = hours.withColumn("border", border).withColumn("border", F.when(F.col("border") >= 0, F.col("border")))
+    both = F.coalesce(F.col("Within") + F.col("border"), "Within", "border")
+    total = steps.groupBy("OrgId", "MetricName", "ServiceName", F.col("Hour").alias("Bucket")).agg(F.sum(both).alias("Increase"))
+    return total.where("Increase is not null").withColumn("Rate", F.col("Increase") / 3600.0)
+
+
 def histogram_timeseries(spark: SparkSession, source, bucket_seconds: int = 3600) -> DataFrame:
     """Histogram points per bucket: counts, sums, mean, min and max."""
     hist = tables(spark, source).histogram_points

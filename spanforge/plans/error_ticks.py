@@ -1,92 +1,69 @@
-"""Scheduled incremental error-issue pass over the minute error rollup.
+"""Scheduled pass that keeps the list of error issues up to date.
 
-State lives in a folder: ``issues/v=<n>`` holds the issue table after tick
-``n`` and ``cursor`` is an append-only log of (version, cursor). A tick reads
-the latest state, takes the minute rows in ``[cursor, to)`` -- no truncation,
-late rows of a minute already passed are picked up by the bootstrap only --
-merges them into the issues and writes version ``n + 1``. A tick repeated
-after a stop finds its window empty (the cursor already moved) or rewrites the
-same version folder, so nothing is counted twice.
+A store holds errors by minute and issue in finished hours, and the issues as
+they were after each pass. A pass reads raw spans only for new hours and for
+those that grew since, so errors that arrive late still count; the first pass
+reads all. A pass that was stopped is simply run again.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from ..functions import columns as C
 from ..operators.errors import error_events, fingerprints_minutely, issues_from_minutes
-from ..functions.ranking import literal_rows
+from ..operators.traces import spans_of
 from ..session import scratch_dir
-from ..sources.tables import existing, tables
-
-ISSUE_KEYS = ["OrgId", "FingerprintHash"]
-
-
-def _latest(spark: SparkSession, state: str):
-    log = existing(spark, f"{state}/cursor")
-    if log is None:
-        return None, None
-    row = log.orderBy(F.col("version").desc()).first()
-    return (row["version"], row["cursor"]) if row else (None, None)
-
-
-def _write_state(spark: SparkSession, state: str, version: int, issues: DataFrame, cursor) -> None:
-    issues.write.mode("overwrite").parquet(f"{state}/issues/v={version}")
-    literal_rows(spark, [(version, cursor)], ["version", "cursor"]).write.mode("append").parquet(f"{state}/cursor")
-
-
-def bootstrap(spark: SparkSession, spans: DataFrame, state: str, until) -> None:
-    """One-time build of the issue table from raw spans before ``until``."""
-    minutes = fingerprints_minutely(error_events(spans.filter(F.col("Timestamp") < F.lit(until))))
-    issues = issues_from_minutes(minutes).withColumn("Status", F.lit("new")).withColumn("Ticks", F.lit(1))
-    _write_state(spark, state, 0, issues, until)
-
-
-def tick(spark: SparkSession, minutes: DataFrame, state: str, to) -> DataFrame:
-    """Merge the minute rows of [cursor, to) into the issue table; returns the new issues."""
-    version, cursor = _latest(spark, state)
-    if version is None:
-        raise RuntimeError("error issues need a bootstrap first")
-    current = spark.read.parquet(f"{state}/issues/v={version}")
-    if to <= cursor:
-        return current
-    window = minutes.filter((F.col("Minute") >= F.lit(cursor)) & (F.col("Minute") < F.lit(to)))
-    fresh = issues_from_minutes(window)
-    old = current.alias("o")
-    new = fresh.alias("n")
-    merged = old.join(new, ISSUE_KEYS, "full_outer")
-    both = F.col("o.Count").isNotNull() & F.col("n.Count").isNotNull()
-
-    def pick(c):
-        return F.coalesce(F.col(f"n.{c}"), F.col(f"o.{c}"))
-
-    out = merged.select(
-        *ISSUE_KEYS,
-        pick("ErrorLabel").alias("ErrorLabel"),
-        pick("SampleMessage").alias("SampleMessage"),
-        pick("ExceptionType").alias("ExceptionType"),
-        (F.coalesce(F.col("o.Count"), F.lit(0)) + F.coalesce(F.col("n.Count"), F.lit(0))).alias("Count"),
-        (F.coalesce(F.col("o.EstimatedCount"), F.lit(0.0)) + F.coalesce(F.col("n.EstimatedCount"), F.lit(0.0))).alias("EstimatedCount"),
-        F.least(F.col("o.FirstSeen"), F.col("n.FirstSeen")).alias("FirstSeen"),
-        F.greatest(F.col("o.LastSeen"), F.col("n.LastSeen")).alias("LastSeen"),
-        F.array_sort(F.array_distinct(F.concat(F.coalesce(F.col("o.Services"), F.array()), F.coalesce(F.col("n.Services"), F.array())))).alias("Services"),
-        F.when(F.col("o.Count").isNull(), "new").when(both, "ongoing").otherwise("quiet").alias("Status"),
-        (F.coalesce(F.col("o.Ticks"), F.lit(0)) + 1).alias("Ticks"),
-    ).withColumn("AffectedServices", F.size("Services"))
-    _write_state(spark, state, version + 1, out, to)
-    return spark.read.parquet(f"{state}/issues/v={version + 1}")
-
-
-def error_issue_tick(spark: SparkSession, source, state_dir: str | None = None) -> DataFrame:
-    """Bootstrap the issues from raw spans up to the middle day of the data,
-    then run one incremental tick over the minute rollup up to the end."""
-    spans = tables(spark, source).spans
-    bounds = spans.agg(F.min("Timestamp").alias("lo"), F.max("Timestamp").alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    middle = dt.datetime.combine((lo + (hi - lo) / 2).date(), dt.time(), tzinfo=lo.tzinfo)
-    end = hi.replace(second=0, microsecond=0) + dt.timedelta(minutes=1)
-    state = state_dir or scratch_dir(spark, "error-issues")
-    bootstrap(spark, spans, state, middle)
-    minutes = fingerprints_minutely(error_events(spans))
-    return tick(spark, minutes, state, end)
+from ..sources.batches import BatchTables, schema_of
+from .hourly import HOUR, HourlyTable
+
+ISSUE = ["OrgId", "FingerprintHash"]
+
+
+def error_minutes(spans: DataFrame, hours) -> DataFrame:
+    """Errors by minute and issue in some hours of the spans."""
+    return fingerprints_minutely(error_events(spans.where(hours("Timestamp")))).withColumn("Hour", C.hour_of("Minute"))
+
+
+def tick(spark: SparkSession, spans: DataFrame, store: str, open_hours: int = 48) -> DataFrame:
+    """Bring the issues in ``store`` up to date with ``spans`` and return them.
+
+    ``Status`` tells what this pass found of an issue: ``new`` if it had none
+    before, ``ongoing`` if there are more errors of it, else ``quiet``. ``Ticks``
+    counts the passes that found errors of it. Late spans are looked for in the
+    last ``open_hours`` before the newest stored hour.
+    """
+    minutes = HourlyTable(spark, f"{store}/minutes", error_minutes)
+    stored = minutes.stored_hours()
+    minutes.fill(spans, (max(stored) - open_hours) * HOUR if stored else None)
+    found = issues_from_minutes(minutes.rows(spans))
+
+    passes = BatchTables(spark, f"{store}/issues")
+    kept = schema_of(found, "Status string", "Ticks int", "Batch string")
+    newest = passes.read("passes", "Batch string").agg(F.max("Batch")).first()[0]
+    before = passes.read("issues", kept).where(F.col("Batch") == newest).select(*ISSUE, F.col("Count").alias("before"), F.col("Ticks").alias("ticks"))
+    more: Column = F.col("Count") > F.coalesce("before", F.lit(0))
+    issues = found.join(before, ISSUE, "left").select(
+        *found.columns,
+        F.when(F.col("before").isNull(), "new").when(more, "ongoing").otherwise("quiet").alias("Status"),
+        (F.coalesce("ticks", F.lit(0)) + more.cast("int")).alias("Ticks"),
+    )
+    batch = passes.new_batch()
+    passes.write(batch, "issues", issues)
+    passes.write(batch, "passes", spark.range(1))
+    passes.commit(batch)
+    return passes.read("issues", kept).where(F.col("Batch") == batch).drop("Batch")
+
+
+def error_issue_tick(spark: SparkSession, source, store: str | None = None) -> DataFrame:
+    """One pass over the error issues of ``store``.
+
+    Without a store, a new one is filled up to the newest day first, so that the
+    result tells what that day brought.
+    """
+    spans = spans_of(spark, source)
+    if store is None:
+        store = scratch_dir(spark, "error-issues")
+        newest = spans.agg(F.max("Timestamp").alias("t")).select(C.day_of("t").alias("day"))
+        tick(spark, spans.where(F.col("Timestamp") < newest.scalar()), store)
+    return tick(spark, spans, store)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions import columns as C
 from ..functions import sketch as S
-from ..operators import rollups, servicemap
+from ..operators import metrics, rollups, servicemap
 from ..operators.traces import spans_of
 from ..session import scratch_dir
 from .hourly import HourlyTable, split_range, utc_micros, within
@@ -89,6 +89,22 @@ def service_address_resolutions_hourly(spark: SparkSession, source, store: str |
     return table.rows(spans)
 
 
+def counter_rates_hourly(spark: SparkSession, source, store: str | None = None) -> DataFrame:
+    """Hourly increase and rate of all counters, from the stored first and last values of each hour.
+
+    The result is that of :func:`spanforge.operators.metrics.metrics_rate`, but
+    raw points are read only once, and again only for hours that grew.
+    """
+    points = metrics.points_of(spark, source)
+
+    def build(raw: DataFrame, hours) -> DataFrame:
+        return metrics.counter_hours(raw.where(hours("TimeUnix")))
+
+    table = HourlyTable(spark, store or scratch_dir(spark, "counter-hours"), build, time_col="TimeUnix")
+    table.fill(points)
+    return metrics.rates_from_hours(table.rows(points))
+
+
 REPORT_START, REPORT_END = dt.datetime(2026, 3, 4, 9, 17, 30), dt.datetime(2026, 3, 11, 16, 42, 10)
 
 
