@@ -151,6 +151,16 @@ POD_CPU = "k8s.pod.cpu.limit_utilization"
 POD_MEMORY = "k8s.pod.memory.limit_utilization"
 
 
+def saturation_band(saturation: Column, last_seen: Column, end: Column) -> Column:
+    """How near a resource is to its limits, or ``stale`` if it stopped reporting before ``end``."""
+    return (
+        F.when(last_seen < end - F.expr("INTERVAL 300 SECONDS"), "stale")
+        .when(saturation >= 0.9, "saturated")
+        .when(saturation >= 0.6, "elevated")
+        .otherwise("normal")
+    )
+
+
 def pod_saturation(spark: SparkSession, source) -> DataFrame:
     """Kubernetes pods ranked worst first with saturation bands."""
     points = points_of(spark, source)
@@ -169,13 +179,7 @@ def pod_saturation(spark: SparkSession, source) -> DataFrame:
         F.max("TimeUnix").alias("LastSeen"),
     ).withColumn("Saturation", F.greatest("MaxCpu", "MaxMemory"))
     agg = with_scalars(agg, end)
-    band = (
-        F.when(F.col("LastSeen") < F.col("E") - F.expr("INTERVAL 300 SECONDS"), "stale")
-        .when(F.col("Saturation") >= 0.9, "saturated")
-        .when(F.col("Saturation") >= 0.6, "elevated")
-        .otherwise("normal")
-    )
-    agg = agg.withColumn("Band", band)
+    agg = agg.withColumn("Band", saturation_band(F.col("Saturation"), F.col("LastSeen"), F.col("E")))
     ranked = top_k_per_group(agg, ["OrgId"], [F.col("Saturation").desc_nulls_last(), F.col("Pod").asc(), F.col("Namespace").asc(), F.col("Workload").asc()], None, "Rank")
     return ranked.select("OrgId", "Pod", "Namespace", "Workload", "MaxCpu", "MaxMemory", "Saturation", "LastSeen", "Band", "Rank")
 

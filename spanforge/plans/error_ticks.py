@@ -64,6 +64,6 @@ def error_issue_tick(spark: SparkSession, source, store: str | None = None) -> D
     spans = spans_of(spark, source)
     if store is None:
         store = scratch_dir(spark, "error-issues")
-        newest = spans.agg(F.max("Timestamp").alias("t")).select(C.day_of("t").alias("day"))
-        tick(spark, spans.where(F.col("Timestamp") < newest.scalar()), store)
+        newest = spans.agg(F.unix_micros(C.day_of(F.max("Timestamp")))).first()[0] or 0
+        tick(spark, spans.where(F.col("Timestamp") < F.timestamp_micros(F.lit(newest))), store)
     return tick(spark, spans, store)
