@@ -1,10 +1,10 @@
 """Remove passages of words that an earlier document already has: seed and extend.
 
 Documents meet on winnowed anchors of a few words. Around each anchor that two
-documents share, the match is extended to both sides, a word at a time, as far as
-a window of the full length still holds the anchor; the earliest document that
-has the same extension counts as its source. Extensions that follow each other
-join into maximal repeats, and their words are removed.
+documents share, every window of the full length that holds the anchor is taken by
+a hash of its words; the earliest document with an equal window counts as its
+source. Windows that overlap or follow each other join into one repeated passage,
+and its words are removed.
 """
 
 from __future__ import annotations
