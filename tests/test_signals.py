@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from spanforge.functions import drain as D
@@ -192,6 +193,19 @@ def test_streams_equal_batch(spark, data_root):
     assert len(bursts) == len(direct) and bursts.Events.sum() == direct.Events.sum()
 
 
+@pytest.mark.parametrize("batch_bytes, batches", [(1 << 30, 1), (1, 6)])
+def test_session_bursts_from_many_files(spark, data_root, tmp_path, monkeypatch, batch_bytes, batches):
+    """Small files share a batch; events that repeat or come late in another batch count once, in their own burst."""
+    seconds = [0, 30, 10, 20, 10, 200]
+    for s in seconds:
+        rows = tables_of(spark, data_root, events=[{"Timestamp": ts(s), "Seq": s}]).session_events
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "session_events.parquet"))
+    monkeypatch.setattr(streams, "BATCH_BYTES", batch_bytes)
+    found = streams.session_window_stream(spark, str(tmp_path), str(tmp_path / "state")).collect()
+    assert sorted((r.BurstStart, r.BurstEnd, r.Events) for r in found) == [(ts(0), ts(30), 4), (ts(200), ts(200), 1)]
+    assert len(list((tmp_path / "state" / "bursts").glob("batch=*"))) == batches
+
+
 def test_archive_verifies_and_rerun_is_noop(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.001")
     root = str(tmp_path / "archive")
