@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from spanforge.llm.arrays import RangeHash, text_slices, winnow
 from spanforge.llm.repeats import NO_ID, covered_items, keyed, list_of, shared_runs, with_open_runs, with_repeats
-from spanforge.llm.sizes import hinted, stored
+from spanforge.llm.sizes import BROADCAST_ROWS, hinted, stored
 
 #: Bytes in an anchor.
 SEED_BYTES = 32
@@ -237,22 +237,41 @@ def _repeats_in_shards(contexts: DataFrame, length: int) -> DataFrame:
     return contexts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "doc long, sig int, start int, n int")
 
 
-def _anchored(contexts: DataFrame, seed: int, length: int) -> DataFrame:
-    """The windows of ``contexts`` as runs with anchors of ``seed`` bytes."""
+def _anchored(contexts: DataFrame, seed: int, length: int, only: np.ndarray | None = None) -> DataFrame:
+    """The windows of ``contexts`` as runs with anchors of ``seed`` bytes; with ``only``, those at these anchors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, sig, start = (batch.column(i).to_numpy() for i in (1, 2, 3))
             for part in text_slices(batch.column(4)):
                 found = winnow(part.data, part.offsets, seed, length)
-                row = np.searchsorted(part.offsets, found.window, "right") - 1
-                data, last = part.data.tobytes(), found.window + found.count + length - 1
-                strings = [data[x:y] for x, y in zip(found.window.tolist(), last.tolist())]
-                owner, begin = part.first + row, found.window - part.offsets[row]
-                columns = [found.value.view(np.int64), doc[owner], sig[owner], (start[owner] + begin).astype(np.int32)]
+                anchor, window, count = found.value.view(np.int64), found.window, found.count
+                if only is not None:
+                    wanted = np.isin(anchor, only)
+                    anchor, window, count = anchor[wanted], window[wanted], count[wanted]
+                row = np.searchsorted(part.offsets, window, "right") - 1
+                data, last = part.data.tobytes(), window + count + length - 1
+                strings = [data[x:y] for x, y in zip(window.tolist(), last.tolist())]
+                owner, begin = part.first + row, window - part.offsets[row]
+                columns = [anchor, doc[owner], sig[owner], (start[owner] + begin).astype(np.int32)]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(strings, pa.binary())], names=["anchor", "doc", "sig", "start", "bytes"])
 
-    return contexts.mapInArrow(run, contexts.schema)
+    return contexts.mapInArrow(run, "anchor long, doc long, sig int, start int, bytes binary")
+
+
+def _contexts_at(rows: DataFrame, placed: DataFrame, runs: DataFrame, large: DataFrame, length: int) -> DataFrame:
+    """The contexts of the open ``runs`` at ``large`` anchors.
+
+    Large anchors are few, as each stands for a shard of text or more. They are
+    looked up where the texts are read, which moves only what surrounds them.
+    """
+    common = runs.where("not settled").join(hinted(large), "anchor", "left_semi")
+    if large.count() > BROADCAST_ROWS:
+        return _contexts(with_open_runs(placed, common), length)
+    only = np.array([r.anchor for r in large.collect()], np.int64)
+    texts = rows.select(F.lit(0).cast("long").alias("anchor"), "doc", "sig", F.lit(0).alias("start"), F.col("text").cast("binary").alias("bytes"))
+    place = ["anchor", "doc", "sig", "start"]
+    return _anchored(texts, SEED_BYTES, length, only).join(hinted(common.select(*place)), place, "left_semi")
 
 
 def _large(groups: DataFrame, size: Column) -> DataFrame:
@@ -260,7 +279,7 @@ def _large(groups: DataFrame, size: Column) -> DataFrame:
     return stored(groups.groupBy("anchor").agg(F.sum(size).alias("size")).where(F.col("size") > SHARD_BYTES).select("anchor"), "large")
 
 
-def _repeats(placed: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+def _repeats(rows: DataFrame, placed: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """``(doc, sig, start, n)``: the repeated windows of all open runs.
 
     Windows of a large anchor meet again on anchors of over half their length,
@@ -271,9 +290,9 @@ def _repeats(placed: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     large = _large(runs.where("not settled"), F.col("n") + length - 1)
     if large.isEmpty():
         return _repeats_in_shards(_contexts(with_open_runs(placed, runs), length), length)
-    usual, common = (runs.join(hinted(large), "anchor", how) for how in ("left_anti", "left_semi"))
+    usual = runs.join(hinted(large), "anchor", "left_anti")
     found = _repeats_in_shards(_contexts(with_open_runs(placed, usual), length), length)
-    spread = stored(_anchored(_contexts(with_open_runs(placed, common), length), (SEED_BYTES + length) // 2, length), "contexts")
+    spread = stored(_anchored(_contexts_at(rows, placed, runs, large, length), (SEED_BYTES + length) // 2, length), "contexts")
     large = _large(spread, F.octet_length("bytes"))
     found = found.union(_repeats_in_shards(spread.join(hinted(large), "anchor", "left_anti"), length))
     if large.isEmpty():
@@ -298,7 +317,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int, with_text: bool = True, id
     rows = keyed(docs, id_col, text_col)
     runs = shared_runs(rows, "byte", SEED_BYTES, length, within=True)
     placed = rows.repartition("doc", "sig")  # the texts move once, for both uses
-    found = _repeats(placed, runs, length)
+    found = _repeats(rows, placed, runs, length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
