@@ -86,11 +86,19 @@ class RangeHash:
 #: Longer byte ranges are hashed one by one. :class:`RangeHash` is a sum, and
 #: different texts with equal sums can be written down from some hundred values on.
 SUMMED = 32
+#: Bytes whose prefix sums are held at once; they take 50 times this memory.
+SUMS_AT_ONCE = 1 << 18
 
 
 def content_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte ranges: equal bytes have equal hashes, wherever they stand."""
-    out = RangeHash(data).of(starts, ends)
+    """64-bit hashes of byte ranges in ascending order: equal bytes have equal hashes, wherever they stand."""
+    out = np.zeros(len(starts), np.uint64)
+    borders = np.searchsorted(starts, np.arange(0, len(data) + SUMS_AT_ONCE, SUMS_AT_ONCE)).tolist()
+    for at, (a, b) in enumerate(zip(borders, borders[1:])):
+        if a < b:
+            first = at * SUMS_AT_ONCE
+            part = data[first : first + SUMS_AT_ONCE + SUMMED]
+            out[a:b] = RangeHash(part).of(starts[a:b] - first, np.minimum(ends[a:b] - first, len(part)))
     long = np.flatnonzero(ends - starts > SUMMED)
     view = memoryview(np.ascontiguousarray(data))
     out[long] = np.fromiter((xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(starts[long].tolist(), ends[long].tolist())), np.uint64, len(long))

@@ -33,7 +33,7 @@ from spanforge.llm.components import connected_components
 from spanforge.llm.sizes import hinted, stored
 from spanforge.session import ship_package
 
-#: Bytes of text that a task takes at once, and shingles that one task of the count holds.
+#: Bytes of text whose shingles a task sends at once, and shingles that one task of the count holds.
 SLICE_BYTES, SHINGLES_AT_ONCE = 1 << 23, 1 << 22
 #: A shingle is frequent from this many sets on.
 FREQUENT = 100
@@ -83,7 +83,7 @@ def text_classes(rows: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column(2), SLICE_BYTES):
+            for part in text_slices(batch.column(2)):
                 _, first, digests = _shingles(part, length)
                 keys = {c: batch.column(i).slice(part.first, len(part)) for i, c in enumerate(("id", "text_hash"))}
                 yield _batch(**keys, words=pa.array(digests, pa.binary()), n=pa.array(np.diff(first)))
@@ -97,6 +97,21 @@ def _sums_by_name(names: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np
     return found, np.bincount(which, weights=counts, minlength=len(found)).astype(np.int64)
 
 
+def _occur_again(values: np.ndarray) -> np.ndarray:
+    """Which of the 32-bit ``values`` stand at several places; sorts them with their places in one array to save memory."""
+    placed = values.astype(np.uint64)
+    placed <<= np.uint64(32)
+    placed |= np.arange(len(values), dtype=np.uint64)
+    placed.sort()
+    order = placed.astype(np.uint32)
+    placed >>= np.uint64(32)
+    same = placed[1:] == placed[:-1]
+    again = np.zeros(len(values), bool)
+    again[order[1:][same]] = True
+    again[order[:-1][same]] = True
+    return again
+
+
 def _u32(values: np.ndarray) -> bytes:
     return values.astype("<u4").tobytes()
 
@@ -161,11 +176,8 @@ def shared_counts(rows: DataFrame, length: int, total: int) -> DataFrame:
         sent = [(np.frombuffer(n, "<i8"), np.frombuffer(r, "<u4").astype(np.int64), h) for n, r, h in zip(*(table.column(c).to_pylist() for c in ("names", "runs", "hashes")))]
         hashes = [np.frombuffer(h, "<u4") for *_, h in sent if h is not None]
         every = np.concatenate(hashes) if hashes else np.zeros(0, np.uint32)
-        order = np.argsort(every, kind="stable")
-        times = np.diff(np.append(np.flatnonzero(np.append(True, np.diff(every[order]) != 0)[: len(every)]), len(every)))
-        again = np.zeros(len(every), np.int64)
-        again[order] = np.repeat(times > 1, times)
-        before = np.concatenate([[0], np.cumsum(again)])
+        before = np.zeros(len(every) + 1, np.int64)
+        np.cumsum(_occur_again(every), out=before[1:])
         at = 0
         for name, runs, own in sent:
             if own is None:

@@ -2,13 +2,14 @@
 
 import random
 import string
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from spanforge.llm import quality, secrets
-from spanforge.llm.arrays import content_hashes, text_slices
+from spanforge.llm.arrays import RangeHash, content_hashes, text_slices, words_of
 from spanforge.llm.tokens import TokenEncoder, default_tokenizer
 
 
@@ -29,6 +30,17 @@ def test_crafted_texts_keep_their_own_ids():
         assert ids[borders[i] : borders[i + 1]].tolist() == encoder._tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_a_large_slice_are_hashed_in_little_memory():
+    part = next(text_slices(pa.array([" ".join(map(str, range(k, k + 3000))) for k in range(0, 900_000, 3000)]), 1 << 23))
+    words = words_of(part)
+    tracemalloc.start()
+    hashes = content_hashes(part.data, words.starts, words.ends)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (hashes == RangeHash(part.data).of(words.starts, words.ends)).all()
+    assert peak < 8 * len(part.data)
+
+
 def test_verdicts_do_not_depend_on_neighbours(spark):
     body = " ".join(f"plain{i}" for i in range(70)) + ". "
     texts = [body + "click ", "here " + body, body + "click here", "é" + body + "privacy policy", body]
