@@ -51,14 +51,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = cut_lineage(tidy(links))
     before = state(links)
     while before[0]:
-        both = links.union(links.select("b", "a"))
+        both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
         large = tidy(both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")))
         low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(low, "a").select("b", "low").union(low.select("a", "low")).toDF("a", "b")
+        small = large.join(low, "a").select(F.inline(F.array(F.struct(F.col("b").alias("a"), F.col("low").alias("b")), F.struct("a", F.col("low").alias("b")))))
         links = cut_lineage(tidy(small))
         after = state(links)
         if after == before:
             break
         before = after
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
+    own = F.struct(F.col("b").alias("node"), F.col("b").alias("component"))
+    return links.select(F.inline(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("component")), own))).distinct()

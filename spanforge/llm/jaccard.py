@@ -11,10 +11,11 @@ partner, and three steps build on that:
    Linked sets share a signature within a short prefix of this order. A rare
    shingle is a signature by itself; frequent ones are dealt into classes and
    count in combinations of two of a class, for which the prefix is extended.
-3. Verification: sets that meet on a signature are compared in full. Few pivots
-   of each group meet all others first; only groups whose members are not yet
-   connected go on to further pivots. So a large group of copies costs about as
-   many comparisons as it has members, and no link is lost.
+3. Verification: sets that meet on a signature are compared in full. Signatures
+   of the same sets form one group. Few pivots of each group meet all others
+   first; only groups whose members are not yet connected go on to further
+   pivots. So a large group of copies costs about as many comparisons as it has
+   members, and no link is lost.
 """
 
 from __future__ import annotations
@@ -42,7 +43,9 @@ SMALL = 6
 #: The largest groups of a set, by which two sets that meet often know where to be compared.
 LARGEST = 8
 #: Pivots of a group in the first round, and how their number grows.
-PIVOTS, MORE_PIVOTS = 2, 16
+PIVOTS, MORE_PIVOTS = 2, 256
+#: Pivots that are sent to every executor; more are shuffled.
+PIVOT_ROWS = 100_000
 
 
 def _missing(n, percent: int):
@@ -216,6 +219,25 @@ def _levels(n: Column, percent: int) -> Column:
     return F.array_distinct(F.array(*[F.floor(F.log2(F.greatest(x, F.lit(1)).cast("double")) + 1e-12).cast("int") for x in (low, high)]))
 
 
+def _signatures_of(df: np.ndarray, shingle: np.ndarray, left: int, level: int, frequent: int) -> np.ndarray:
+    """The signatures of one set, whose shingles are given from rare to frequent."""
+    common = (df >= frequent) & (level >= SMALL)
+    kind = shingle % np.uint64(1 << max(0, level - 5))
+    # Each frequent shingle counts unless it is the first of its class.
+    covers = ~common
+    at = np.flatnonzero(common)
+    first = np.unique(kind[at], return_index=True)[1]
+    covers[np.delete(at, first)] = True
+    end = int(np.searchsorted(np.cumsum(covers), left)) + 1
+    common, kind, shingle = common[:end], kind[:end], shingle[:end]
+    found = [shingle[~common]]
+    for k in np.unique(kind[common]):
+        own = np.sort(shingle[common & (kind == k)])
+        x, y = np.triu_indices(len(own), 1)
+        found.append(mix(own[x]) ^ own[y])
+    return np.concatenate(found)
+
+
 def signatures(sets: DataFrame, percent: int, frequent: int = FREQUENT) -> DataFrame:
     """``(signature, words, n, own)``; sets linked at ``percent`` similarity share at least one signature.
 
@@ -230,62 +252,50 @@ def signatures(sets: DataFrame, percent: int, frequent: int = FREQUENT) -> DataF
     known = tokens.join(counts, "shingle").groupBy("words", "n").agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("known"))
     # Shingles of this set alone come first in its order; they need no signature.
     known = known.withColumn("own", F.col("n") - F.size("known")).withColumn("left", _missing(F.col("n"), percent) + 1 - F.col("own")).where("left > 0")
-    rows = known.select("words", "n", "own", "left", F.explode(_levels(F.col("n"), percent)).alias("level"), F.col("known.df").alias("df"), F.col("known.shingle").alias("shingle"))
+    rows = known.select("words", "n", "own", "left", _levels(F.col("n"), percent).alias("levels"), F.col("known.df").alias("df"), F.col("known.shingle").alias("shingle"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
             out: list[np.ndarray] = []
-            lefts, levels = (batch.column(i).to_numpy() for i in (3, 4))
             dfs, shingles = batch.column(5).flatten().to_numpy(), batch.column(6).flatten().to_numpy().view(np.uint64)
             borders = np.concatenate([[0], np.cumsum(batch.column(5).value_lengths().to_numpy())]).tolist()
-            for left, level, a, b in zip(lefts.tolist(), levels.tolist(), borders, borders[1:]):
-                df, shingle = dfs[a:b], shingles[a:b]
-                common = (df >= frequent) & (level >= SMALL)
-                kind = shingle % np.uint64(1 << max(0, level - 5))
-                # Each frequent shingle counts unless it is the first of its class.
-                covers = ~common
-                at = np.flatnonzero(common)
-                first = np.unique(kind[at], return_index=True)[1]
-                covers[np.delete(at, first)] = True
-                end = int(np.searchsorted(np.cumsum(covers), left)) + 1
-                common, kind, shingle = common[:end], kind[:end], shingle[:end]
-                found = [shingle[~common]]
-                for k in np.unique(kind[common]):
-                    own = np.sort(shingle[common & (kind == k)])
-                    x, y = np.triu_indices(len(own), 1)
-                    found.append(mix(own[x]) ^ own[y])
-                out.append(np.concatenate(found).view(np.int64))
+            for left, levels, a, b in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist(), borders, borders[1:]):
+                found = [_signatures_of(dfs[a:b], shingles[a:b], left, level, frequent) for level in levels]
+                out.append(np.unique(np.concatenate(found)).view(np.int64))
             times = np.array([len(o) for o in out], np.int64)
             which = pa.array(np.repeat(np.arange(len(out)), times))
             if len(which):
                 yield _batch(signature=pa.array(np.concatenate(out)), **{c: batch.column(i).take(which) for i, c in enumerate(("words", "n", "own"))})
 
-    return rows.mapInArrow(run, "signature long, words binary, n long, own long").distinct()
+    return rows.mapInArrow(run, "signature long, words binary, n long, own long")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``(a, b)`` of ``pairs`` that reach ``percent`` similarity."""
-
-    def sets_of(side: str, column: str) -> DataFrame:
-        wanted = stored(pairs.select(F.col(side).alias("words")).distinct(), "jaccard-wanted")
-        return sets.join(hinted(wanted), "words", "left_semi").select(F.col("words").alias(side), F.col("shingles").alias(column))
+    """The ``(a, b)`` of ``pairs`` that reach ``percent`` similarity.
 
-    pivots = stored(sets_of("b", "y"), "jaccard-pivots")
-    small = (pivots.agg(F.sum(F.size("y"))).first()[0] or 0) <= SHINGLES_AT_ONCE
-    both = pairs.join(sets_of("a", "x"), "a").join(F.broadcast(pivots) if small else pivots, "b")
+    Both sets of a pair travel to a place of its own, so a pivot with many pairs is no burden to one task.
+    """
+    pairs = hinted(pairs)
+    x = sets.select(F.col("words").alias("a"), F.col("shingles").alias("x")).join(pairs, "a")
+    y = sets.select(F.col("words").alias("b"), F.col("shingles").alias("y")).join(pairs, "b")
     shared = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    return x.join(y, ["a", "b"]).where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
 def _groups(found: DataFrame) -> DataFrame:
-    """The rows of signatures that several sets have, with ``largest``: the few largest groups of each set."""
-    sizes = found.groupBy("signature").agg(F.count("*").alias("size")).where("size > 1")
-    met = stored(found.join(sizes, "signature"), "jaccard-groups")
-    ordered = F.sort_array(F.collect_list(F.struct("size", "signature")), asc=False)
-    largest = met.groupBy("words").agg(F.slice(ordered, 1, LARGEST)["signature"].alias("largest"))
-    return met.drop("size").join(largest, "words")
+    """The sets that meet on a signature, with ``largest``: the few largest groups of each set.
+
+    Similar sets share many signatures. Of all signatures that the same sets
+    have, one is kept: the others would only repeat its comparisons.
+    """
+    members = [F.bit_xor(F.xxhash64("words", F.lit(i))).alias(f"members_{i}") for i in range(2)]
+    groups = found.groupBy("signature").agg(F.count("*").alias("size"), *members).where("size > 1")
+    different = groups.groupBy("size", "members_0", "members_1").agg(F.min("signature").alias("signature")).select("signature", "size")
+    ordered = F.sort_array(F.collect_list(F.struct("size", "signature")), asc=False)["signature"]
+    met = found.join(different, "signature").groupBy("words", "n", "own").agg(ordered.alias("groups"))
+    return met.select(F.explode("groups").alias("signature"), "words", "n", "own", F.slice("groups", 1, LARGEST).alias("largest"))
 
 
 def _can_link(percent: int) -> Column:
@@ -303,31 +313,29 @@ def similar_sets(sets: DataFrame, percent: int, frequent: int = FREQUENT) -> Dat
     then the least connected come first, as only they can still add links. Two
     sets that meet in several large groups are compared in one of them.
     """
-    met = stored(_groups(stored(signatures(sets, percent, frequent), "jaccard-signatures")), "jaccard-groups").withColumn("done", F.lit(False))
-    sets = stored(sets.join(hinted(stored(met.select("words").distinct(), "jaccard-able")), "words", "left_semi"), "jaccard-sets")
-    columns = ["signature", "words", "n", "own", "largest", "done"]
-    links, pivots = None, PIVOTS
-    parts = stored(met.select(F.col("words").alias("node"), F.col("words").alias("component")).limit(0), "jaccard-parts")
+    met = stored(_groups(stored(signatures(sets, percent, frequent), "jaccard-signatures")), "jaccard-groups")
+    met = met.withColumn("part", F.col("words")).withColumn("size", F.lit(1).cast("long"))
+    parts, pivots = None, PIVOTS
     while True:
-        named = met.join(hinted(parts.withColumnRenamed("node", "words")), "words", "left").select(*columns, F.coalesce("component", "words").alias("part"))
-        # Leave groups in which all members that were no pivots are connected.
-        waiting = F.when(~F.col("done"), F.col("part"))
-        open_ = named.groupBy("signature").agg(F.min(waiting).alias("low"), F.max(waiting).alias("high")).where("low < high")
-        met = named.join(open_.select("signature"), "signature").where("not done")
-        sizes = met.groupBy("signature", "part").agg(F.count("*").alias("size"))
-        met = stored(met.join(sizes, ["signature", "part"]), "jaccard-groups")
-        if met.isEmpty():
-            return parts
         turn = F.row_number().over(Window.partitionBy("signature").orderBy("size", F.col("own") / F.col("n"), "words"))
         first = met.select("signature", F.col("words").alias("b"), F.col("n").alias("m"), F.col("own").alias("m_own"), F.col("part").alias("other"), F.col("largest").alias("also"), turn.alias("turn"))
-        chosen = stored(first.where(F.col("turn") <= pivots).drop("turn"), "jaccard-chosen")
+        chosen = hinted(stored(first.where(F.col("turn") <= pivots).drop("turn"), "jaccard-chosen"), PIVOT_ROWS)
         here = F.coalesce(F.array_min(F.array_intersect("largest", "also")), F.col("signature")) == F.col("signature")
         pairs = met.join(chosen, "signature").where((F.col("part") != F.col("other")) & _can_link(percent) & here)
-        found = _verified(stored(pairs.select(F.col("words").alias("a"), "b").distinct(), "jaccard-pairs"), sets, percent)
-        links = stored(found if links is None else links.union(found), "jaccard-links")
-        parts = stored(connected_components(links), "jaccard-parts")
-        picked = chosen.select("signature", F.col("b").alias("words"), F.lit(True).alias("picked"))
-        met = met.join(picked, ["signature", "words"], "left").withColumn("done", F.col("picked").isNotNull()).select(*columns)
+        pairs = pairs.select(F.greatest("words", "b").alias("a"), F.least("words", "b").alias("b")).distinct()
+        links = stored(_verified(stored(pairs, "jaccard-pairs"), sets, percent), "jaccard-links")
+        if parts is None:
+            parts = stored(connected_components(links), "jaccard-parts")
+        elif not links.isEmpty():
+            parts = stored(connected_components(links.union(parts)), "jaccard-parts")
+        waiting = met.drop("part", "size").join(chosen.select("signature", F.col("b").alias("words")), ["signature", "words"], "left_anti")
+        named = waiting.join(hinted(parts.withColumnRenamed("node", "words")), "words", "left").withColumn("part", F.coalesce("component", "words")).drop("component")
+        # Leave groups in which all members that were no pivots are connected.
+        open_ = named.groupBy("signature").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("signature")
+        named = stored(named.join(open_, "signature"), "jaccard-waiting")
+        if named.isEmpty():
+            return parts
+        met = stored(named.join(named.groupBy("signature", "part").agg(F.count("*").alias("size")), ["signature", "part"]), "jaccard-groups")
         pivots *= MORE_PIVOTS
 
 

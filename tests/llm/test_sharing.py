@@ -124,6 +124,21 @@ def test_frequent_shingles_lose_no_link(spark):
         assert sizes == sorted(n for n in label.values() if n > 1)
 
 
+def test_sets_that_share_many_signatures_meet_once(spark):
+    rng = random.Random(10)
+    rows = [(10 * i + j, edited(rng, [f"w{i}x{k}" for k in range(200)], j)) for i in range(5) for j in range(2 + i % 2)]
+    found = jaccard.signatures(jaccard._sets_of(spark.createDataFrame(rows, "id long, text string"), 4), 85)
+    members = {}
+    for r in jaccard._groups(found).collect():
+        members.setdefault(r.signature, set()).add(bytes(r.words))
+    groups = Counter(map(frozenset, members.values()))
+    assert set(groups.values()) == {1}
+    shared = {}
+    for r in found.collect():
+        shared.setdefault(r.signature, set()).add(bytes(r.words))
+    assert set(groups) == {frozenset(s) for s in shared.values() if len(s) > 1}
+
+
 def ranking(docs, items, most):
     bags = [(i, Counter(TERM.findall((t or "").translate(LOWER)))) for i, t in docs]
     n_docs, n_terms = sum(1 for _, b in bags if b), sum(b.total() for _, b in bags)
