@@ -13,9 +13,10 @@ partner, and three steps build on that:
    count in combinations of two of a class, for which the prefix is extended.
 3. Verification: sets that meet on a signature are compared in full. Signatures
    of the same sets form one group. Few pivots of each group meet all others
-   first; only groups whose members are not yet connected go on to further
-   pivots. So a large group of copies costs about as many comparisons as it has
-   members, and no link is lost.
+   first. This connects most of a group; only sets that stay apart from its
+   largest part become further pivots. Sketches rule out most sets that differ
+   too much before their shingles are moved. So a large group of copies costs
+   about as many full comparisons as it has members, and no link is lost.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ SMALL = 6
 LARGEST = 8
 #: Pivots of a group in the first round, and how their number grows.
 PIVOTS, MORE_PIVOTS = 2, 256
+#: 64-bit numbers in a sketch.
+SKETCH = 4
 #: Pivots that are sent to every executor; more are shuffled.
 PIVOT_ROWS = 100_000
 
@@ -201,16 +204,32 @@ def shared_counts(rows: DataFrame, length: int, total: int) -> DataFrame:
     return counted.groupBy("block").applyInArrow(add, "text_hash long, shared long")
 
 
+def _sketches(found: np.ndarray, first: np.ndarray) -> pa.Array:
+    """For each set, whether it holds an odd number of shingles of each of ``64 * SKETCH`` classes.
+
+    A shingle that only one of two sets holds changes one bit. So two sketches
+    never differ in more bits than their sets do in shingles.
+    """
+    kind = mix(found) % np.uint64(64 * SKETCH)
+    sketch = np.zeros((len(first) - 1, SKETCH), np.uint64)
+    before = np.zeros(len(found) + 1, np.uint64)
+    for i in range(SKETCH):
+        bits = np.where(kind // np.uint64(64) == i, np.uint64(1) << (kind % np.uint64(64)), np.uint64(0))
+        np.bitwise_xor.accumulate(bits, out=before[1:])
+        sketch[:, i] = before[first[1:]] ^ before[first[:-1]]
+    return pa.ListArray.from_arrays(np.arange(len(first), dtype=np.int32) * SKETCH, sketch.ravel().view(np.int64))
+
+
 def _sets_of(rows: DataFrame, length: int) -> DataFrame:
-    """``(words, n, shingles)`` of each different text."""
+    """``(words, n, sketch, shingles)`` of each different text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(0)):
                 found, first, digests = _shingles(part, length)
-                yield _batch(words=pa.array(digests, pa.binary()), n=pa.array(np.diff(first)), shingles=pa.ListArray.from_arrays(first.astype(np.int32), found.view(np.int64)))
+                yield _batch(words=pa.array(digests, pa.binary()), n=pa.array(np.diff(first)), sketch=_sketches(found, first), shingles=pa.ListArray.from_arrays(first.astype(np.int32), found.view(np.int64)))
 
-    return rows.select("text").mapInArrow(run, "words binary, n long, shingles array<long>").dropDuplicates(["words"])
+    return rows.select("text").mapInArrow(run, "words binary, n long, sketch array<long>, shingles array<long>").dropDuplicates(["words"])
 
 
 def _levels(n: Column, percent: int) -> Column:
@@ -299,43 +318,51 @@ def _groups(found: DataFrame) -> DataFrame:
 
 
 def _can_link(percent: int) -> Column:
-    """Whether sizes allow a link: what only one of two sets holds lies outside their intersection."""
+    """Whether sizes and sketches allow a link: what only one of two sets holds lies outside their intersection."""
     shared = F.least(F.col("n") - F.col("own"), F.col("m") - F.col("m_own"))
-    return 100 * shared >= percent * F.greatest(F.col("n") + F.col("m_own"), F.col("m") + F.col("own"))
+    sizes = 100 * shared >= percent * F.greatest(F.col("n") + F.col("m_own"), F.col("m") + F.col("own"))
+    apart = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("m_sketch")[i])) for i in range(SKETCH))
+    return sizes & ((100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("m")))
 
 
 def similar_sets(sets: DataFrame, percent: int, frequent: int = FREQUENT) -> DataFrame:
     """``(node, component)``: sets connected by links of ``percent`` similarity; sets without links do not appear.
 
-    A pivot is compared with all of its group and is then done. A group is done
-    when its other members are connected already. The first pivots are the sets
-    with the fewest shingles of their own, which stand in the middle of a group;
-    then the least connected come first, as only they can still add links. Two
-    sets that meet in several large groups are compared in one of them.
+    A pivot is compared with all of its group and is then done. Members of the
+    largest part of a group need not be pivots once all others were. The first
+    pivots are the sets with the fewest shingles of their own, which stand in
+    the middle of a group; then the least connected come first. Two sets that
+    meet in several large groups are compared in one of them.
     """
-    met = stored(_groups(stored(signatures(sets, percent, frequent), "jaccard-signatures")), "jaccard-groups")
-    met = met.withColumn("part", F.col("words")).withColumn("size", F.lit(1).cast("long"))
-    parts, pivots = None, PIVOTS
+    found = stored(signatures(sets, percent, frequent), "jaccard-signatures")
+    met = stored(_groups(found).join(hinted(sets.select("words", "sketch")), "words"), "jaccard-groups")
+    named = met.withColumn("part", F.col("words"))
+    waiting, done, parts, pivots = named.withColumn("size", F.lit(1).cast("long")), None, None, PIVOTS
     while True:
         turn = F.row_number().over(Window.partitionBy("signature").orderBy("size", F.col("own") / F.col("n"), "words"))
-        first = met.select("signature", F.col("words").alias("b"), F.col("n").alias("m"), F.col("own").alias("m_own"), F.col("part").alias("other"), F.col("largest").alias("also"), turn.alias("turn"))
-        chosen = hinted(stored(first.where(F.col("turn") <= pivots).drop("turn"), "jaccard-chosen"), PIVOT_ROWS)
+        first = waiting.withColumn("turn", turn).where(F.col("turn") <= pivots)
+        names = {"words": "b", "n": "m", "own": "m_own", "sketch": "m_sketch", "part": "other", "largest": "also"}
+        chosen = stored(first.select("signature", *[F.col(c).alias(to) for c, to in names.items()]), "jaccard-chosen")
         here = F.coalesce(F.array_min(F.array_intersect("largest", "also")), F.col("signature")) == F.col("signature")
-        pairs = met.join(chosen, "signature").where((F.col("part") != F.col("other")) & _can_link(percent) & here)
+        pairs = named.join(hinted(chosen, PIVOT_ROWS), "signature").where((F.col("part") != F.col("other")) & _can_link(percent) & here)
         pairs = pairs.select(F.greatest("words", "b").alias("a"), F.least("words", "b").alias("b")).distinct()
         links = stored(_verified(stored(pairs, "jaccard-pairs"), sets, percent), "jaccard-links")
         if parts is None:
             parts = stored(connected_components(links), "jaccard-parts")
         elif not links.isEmpty():
             parts = stored(connected_components(links.union(parts)), "jaccard-parts")
-        waiting = met.drop("part", "size").join(chosen.select("signature", F.col("b").alias("words")), ["signature", "words"], "left_anti")
-        named = waiting.join(hinted(parts.withColumnRenamed("node", "words")), "words", "left").withColumn("part", F.coalesce("component", "words")).drop("component")
-        # Leave groups in which all members that were no pivots are connected.
-        open_ = named.groupBy("signature").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("signature")
-        named = stored(named.join(open_, "signature"), "jaccard-waiting")
-        if named.isEmpty():
+        now = chosen.select("signature", F.col("b").alias("words"))
+        done = now if done is None else done.union(now)
+        named = met.join(hinted(parts.withColumnRenamed("node", "words")), "words", "left")
+        named = stored(named.withColumn("part", F.coalesce("component", "words")).drop("component"), "jaccard-named")
+        # All members outside the largest part of their group must have been pivots.
+        sizes = stored(named.groupBy("signature", "part").agg(F.count("*").alias("size")), "jaccard-sizes")
+        largest = sizes.groupBy("signature").agg(F.max(F.struct("size", "part"))["part"].alias("part"))
+        apart = stored(sizes.join(largest, ["signature", "part"], "left_anti"), "jaccard-apart")
+        waiting = named.join(hinted(apart), ["signature", "part"]).join(hinted(done), ["signature", "words"], "left_anti")
+        waiting = stored(waiting, "jaccard-waiting")
+        if waiting.isEmpty():
             return parts
-        met = stored(named.join(named.groupBy("signature", "part").agg(F.count("*").alias("size")), ["signature", "part"]), "jaccard-groups")
         pivots *= MORE_PIVOTS
 
 

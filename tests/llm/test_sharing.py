@@ -165,3 +165,22 @@ def test_search_matches_brute_force(spark, docs, no_docs, data_root, monkeypatch
         monkeypatch.setattr(lexical, "CELLS", cells)
         assert sorted(map(tuple, lexical.search(more.withColumn("score", F.lit(1)), items, 10).collect()), key=str) == want
     assert lexical.search(no_docs, items, 10).count() == 0 and lexical.search(docs, items.limit(0), 10).count() == 0
+
+
+def test_sets_apart_from_a_large_group_need_few_comparisons(spark, monkeypatch):
+    # Made-up texts: most differ in up to two places, every fourth in seven. All replacements are shared.
+    rng = random.Random(11)
+    places = [set(rng.sample(range(2, 200, 4), 7 if i % 4 == 0 else rng.randint(0, 2))) for i in range(240)]
+    rows = list(enumerate(sorted({" ".join(f"v{w}" if w in own else f"w{w}" for w in range(200)) for own in places})))
+    compared, stored = [], jaccard.stored
+
+    def counted(df, name):
+        out = stored(df, name)
+        compared.append(out.count() if name == "jaccard-pairs" else 0)
+        return out
+
+    monkeypatch.setattr(jaccard, "stored", counted)
+    parts = jaccard.similar_sets(jaccard._sets_of(spark.createDataFrame(rows, "id long, text string"), 4), 85)
+    sizes = sorted(r["count"] for r in parts.groupBy("component").count().collect())
+    assert sizes == sorted(n for n in Counter(c for *_, c in groups_of(rows, 85)).values() if n > 1)
+    assert sum(compared) < 10 * len(rows), compared
