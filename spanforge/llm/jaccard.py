@@ -15,8 +15,9 @@ partner, and three steps build on that:
    of the same sets form one group. Few pivots of each group meet all others
    first. This connects most of a group; only sets that stay apart from its
    largest part become further pivots. Sketches rule out most sets that differ
-   too much before their shingles are moved. So a large group of copies costs
-   about as many full comparisons as it has members, and no link is lost.
+   too much before their shingles are moved. If the first pivots connect most of
+   a group, it costs about as many full comparisons as it has members; if they
+   connect little, many more pairs are compared. No link is lost.
 """
 
 from __future__ import annotations
