critical_path_operations: move spans once instead of twice

Symptom: The critical path report shuffled 153 MB for 39 MB of stored spans.
Evidence: The plan dealt all spans out by span id to drop repeated ones, 68 MB, and then all of them again by trace to walk the traces, another 68 MB, with a sort for each.
Fix: Deal spans out by trace first. Repeated spans of a trace then lie together, so they are dropped in place and the second exchange and its sorts are gone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1057 -> 210 s, shuffle 1.59 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 77 -> 10 s, peak JVM execution memory of a task 193 -> 185 MB; at 6 GB of input CPU 5403 -> 630 s, shuffle 9.95 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 72 -> 14 s, peak JVM execution memory of a task 369 -> 269 MB; with hot keys, at 1 GB of input CPU 1033 -> 204 s, shuffle 1.43 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 83 -> 13 s, peak JVM execution memory of a task 202 -> 185 MB.

@@ -161,9 +161,14 @@ def critical_path(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def critical_path_operations(spark: SparkSession, source) -> DataFrame:
-    """Time that each operation spends on the critical path of its traces."""
+    """Time that each operation spends on the critical path of its traces.
+
+    Every span is needed beside the rest of its trace, so spans are dealt out by
+    trace before repeated ones are dropped. They move once for both steps.
+    """
     columns = [*TRACE, "SpanId", "ParentSpanId", "ServiceName", "SpanName"]
-    spans = first_rows(spans_of(spark, source).select(*columns, "Timestamp", "Duration"), "ParentSpanId", "ServiceName", "SpanName")
+    dealt = spans_of(spark, source).select(*columns, "Timestamp", "Duration").repartition(*TRACE)
+    spans = first_rows(dealt, "ParentSpanId", "ServiceName", "SpanName")
     rows = spans.select(*columns, F.unix_micros("Timestamp").alias("StartUs"), F.expr("Duration div 1000").alias("DurationUs"))
     found = per_group(rows, TRACE, critical_path, "OrgId string, TraceId string, ServiceName string, SpanName string, PathUs long")
     return found.groupBy("OrgId", "ServiceName", "SpanName").agg(F.sum("PathUs").alias("PathUs"), F.count_distinct("TraceId").alias("Traces"))

@@ -50,6 +50,19 @@ def test_critical_path_adds_up_to_the_root(spark, data_root):
     assert got == {"root": 15, "late": 40, "first": 35, "inner": 10}
 
 
+def test_critical_path_counts_a_repeated_span_once(spark, data_root):
+    spans = [{"SpanId": "r", "SpanName": "root", "Duration": 9000}, {"SpanId": "a", "ParentSpanId": "r", "SpanName": "call", "Duration": 4000}]
+    spans += [*spans, {"SpanId": "a", "ParentSpanId": "r", "SpanName": "again", "Duration": 3000}, {"SpanId": "r", "SpanName": "late", "Timestamp": ts(1)}]
+    spans += [{"OrgId": "org_b", "SpanId": "r", "SpanName": "root", "Duration": 2000}, {"TraceId": "", "SpanName": "stray"}, {"TraceId": "t2", "SpanId": "r", "SpanName": "root", "Duration": 1000}]
+    found = incidents.critical_path_operations(spark, tables_of(spark, data_root, spans=spans))
+    assert sorted(tuple(r) for r in found.select("OrgId", "SpanName", "PathUs", "Traces").collect()) == [("org_a", "call", 4, 1), ("org_a", "root", 6, 2), ("org_b", "root", 2, 1)]
+
+
+def test_critical_path_moves_spans_once(spark, sf001):
+    plan = incidents.critical_path_operations(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("MapInPandas")[2].count("Exchange hashpartitioning") == 1
+
+
 def test_user_impact_is_unknown_without_sessions(spark, data_root):
     spans = [{"SpanId": s, "TraceId": t, "ServiceName": "api", **THROWN} for s, t in (("1", "t1"), ("2", "t1"), ("3", "t2"))] + [{"TraceId": "t9", "StatusCode": "Error"}]
     like = spark.read.parquet(os.path.join(data_root, "sf0.001", "session_rows.parquet"))
