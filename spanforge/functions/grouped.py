error_origins: walk failed spans without a pandas frame for each trace

Symptom: CPU time of the error origins report rose with every trace that had an error: 424 CPU seconds a GB over 830384 spans, 315 of them in Python, for only 16519 failed spans.
Evidence: One stage took 13 of 14 seconds. It made and joined several pandas frames for each trace, most of which hold a single failed span.
Fix: Grouped functions can now take the columns of a group as arrays and return plain rows; one frame is made for each batch of traces. The walk up the failed spans is the same. Traces whose failed spans only form a circle no longer stop the query with an error.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 364 -> 183 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1242 -> 502 s, shuffle 4.99 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 69 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 272 -> 193 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -5,6 +5,9 @@ then streamed through ``mapInPandas``. Each Arrow batch is cut at group
 borders; the group at the end of a batch may continue in the next batch, so it
 is held back and joined to it. Memory holds one batch plus one group, and a
 group is only ever as large as its own rows.
+
+A pandas frame for each group costs far more than the work on a few rows. Where
+groups are many and small, ``plain`` functions take and return bare values.
 """
 
 from __future__ import annotations
@@ -14,11 +17,21 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
 
 from ..session import ship_package
 
 
-def sorted_group_batches(batches: Iterator[pd.DataFrame], keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def applied(pdf: pd.DataFrame, cuts: np.ndarray, fn: Callable, names: list[str] | None) -> pd.DataFrame:
+    """What ``fn`` returns for the groups between ``cuts``; with ``names``, it works on arrays and returns tuples."""
+    groups = zip(cuts[:-1], cuts[1:])
+    if names is None:
+        return pd.concat([fn(pdf.iloc[a:b]) for a, b in groups], ignore_index=True)
+    columns = {c: pdf[c].to_numpy() for c in pdf}
+    return pd.DataFrame([row for a, b in groups for row in fn({c: v[a:b] for c, v in columns.items()})], columns=names)
+
+
+def sorted_group_batches(batches: Iterator[pd.DataFrame], keys: list[str], fn: Callable, names: list[str] | None = None) -> Iterator[pd.DataFrame]:
     """``mapInPandas`` body over rows clustered and sorted by ``keys``."""
     carry = None
     for pdf in batches:
@@ -33,15 +46,19 @@ def sorted_group_batches(batches: Iterator[pd.DataFrame], keys: list[str], fn: C
             change[1:] |= col[1:] != col[:-1]
         starts = np.flatnonzero(change)
         carry = pdf.iloc[starts[-1]:].reset_index(drop=True)
-        done = [fn(pdf.iloc[a:b]) for a, b in zip(starts[:-1], starts[1:])]
-        if done:
-            yield pd.concat(done, ignore_index=True)
+        if len(starts) > 1:
+            yield applied(pdf, starts, fn, names)
     if carry is not None and not carry.empty:
-        yield fn(carry)
+        yield applied(carry, np.array([0, len(carry)]), fn, names)
+
 
+def per_group(df: DataFrame, keys: list[str], fn: Callable, schema: str, order: list[Column] | None = None, plain: bool = False) -> DataFrame:
+    """``fn`` applied to every group of ``keys`` (rows inside a group in ``order``).
 
-def per_group(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str, order: list[Column] | None = None) -> DataFrame:
-    """``fn`` applied to every group of ``keys`` (rows inside a group in ``order``)."""
+    It maps a pandas frame to another one. If ``plain``, it gets the group's
+    columns as arrays by name instead, and returns its rows as tuples.
+    """
     ship_package(df.sparkSession)
     clustered = df.repartition(*keys).sortWithinPartitions(*keys, *(order or []))
-    return clustered.mapInPandas(lambda batches: sorted_group_batches(batches, keys, fn), schema)
+    names = StructType.fromDDL(schema).names if plain else None
+    return clustered.mapInPandas(lambda batches: sorted_group_batches(batches, keys, fn, names), schema)

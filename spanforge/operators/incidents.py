@@ -84,16 +84,17 @@ def first_rows(spans: DataFrame, *order: str) -> DataFrame:
     return spans.where("TraceId <> ''").withColumn("__turn", F.row_number().over(turn)).where("__turn = 1").drop("__turn")
 
 
-def failure_paths(pdf: pd.DataFrame) -> pd.DataFrame:
+def failure_paths(spans: dict[str, np.ndarray]) -> list[tuple]:
     """The failed spans of one trace where an error began, each with the last failed span it went up to."""
-    above = dict(zip(pdf["SpanId"], pdf["ParentSpanId"]))
-    service = dict(zip(pdf["SpanId"], pdf["ServiceName"]))
+    above = dict(zip(spans["SpanId"], spans["ParentSpanId"]))
+    service = dict(zip(spans["SpanId"], spans["ServiceName"]))
     named = {p for s, p in above.items() if p != s}
-    out = pdf[~pdf["SpanId"].isin(named)].copy()
-    tops, steps = [], []
+    out = []
     # Paths join on their way up. The rest of a path is looked up, unless it runs into a circle.
     known: dict[str, tuple[str, int]] = {}
-    for origin in out["SpanId"]:
+    for org, trace, origin, name, time in zip(*(spans[c] for c in (*TRACE, "SpanId", "SpanName", "Timestamp"))):
+        if origin in named:
+            continue
         path, seen, at = [origin], {origin}, origin
         while at not in known and above[at] in above and above[at] not in seen:
             at = above[at]
@@ -101,13 +102,10 @@ def failure_paths(pdf: pd.DataFrame) -> pd.DataFrame:
             seen.add(at)
         top, more = known.get(at, (at, 0))
         circle = at not in known and above[at] in seen
-        tops.append(top)
-        steps.append(len(path) - 1 + more)
+        out.append((org, trace, service[origin], name, service[top], len(path) - 1 + more, time))
         if not circle:
             known.update((span, (top, len(path) - 1 - i + more)) for i, span in enumerate(path))
-    return out.assign(SurfaceService=[service[t] for t in tops], Steps=np.array(steps, "int32"))[
-        ["OrgId", "TraceId", "ServiceName", "SpanName", "SurfaceService", "Steps", "Timestamp"]
-    ]
+    return out
 
 
 def error_origins(spark: SparkSession, source) -> DataFrame:
@@ -120,7 +118,7 @@ def error_origins(spark: SparkSession, source) -> DataFrame:
     spans = first_rows(spans_of(spark, source).select(*columns), "ParentSpanId", "ServiceName", "SpanName", "StatusCode")
     failed = spans.where(C.is_error()).select(*columns[:6], F.unix_micros("Timestamp").alias("Timestamp"))
     schema = "OrgId string, TraceId string, ServiceName string, SpanName string, SurfaceService string, Steps int, Timestamp long"
-    found = per_group(failed, TRACE, failure_paths, schema)
+    found = per_group(failed, TRACE, failure_paths, schema, plain=True)
     return found.groupBy("OrgId", F.col("ServiceName").alias("OriginService"), F.col("SpanName").alias("OriginSpanName"), "SurfaceService").agg(
         F.count(F.lit(1)).alias("Errors"),
         F.count_distinct("TraceId").alias("Traces"),

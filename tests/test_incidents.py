@@ -4,8 +4,10 @@ import datetime as dt
 import os
 import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
+from spanforge.functions.grouped import sorted_group_batches
 from spanforge.operators import alerts, incidents, search, series
 
 from .rows import BASE, tables_of, ts
@@ -36,6 +38,22 @@ def test_errors_surface_where_no_parent_failed(spark, data_root):
     ]
 
 
+def test_errors_of_odd_spans_keep_their_origins(spark, data_root):
+    def span(trace, span, parent, name, **more):
+        return {"TraceId": trace, "SpanId": span, "ParentSpanId": parent, "ServiceName": name, "SpanName": name, "StatusCode": "Error", **more}
+
+    spans = [span("t1", None, "b", "no id"), span("t1", "b", None, "below it"), span("t2", "a", None, None), span("t2", "b", "a", "child"), span("t2", "b", "a", "child")]
+    spans += [span("t3", "p", "q", "ring"), span("t3", "q", "p", "ring"), span(None, "x", "", "stray"), span("", "x", "", "stray"), span("t2", "a", "", "other", OrgId=None)]
+    found = incidents.error_origins(spark, tables_of(spark, data_root, spans=spans)).drop("FirstSeen", "LastSeen")
+    assert {tuple(r) for r in found.collect()} == {("org_a", "child", "child", None, 1, 1, 1), (None, "other", "other", "other", 1, 1, 0)}
+
+
+def test_plain_functions_get_whole_groups_as_arrays():
+    batches = [pd.DataFrame({"k": list(k), "v": range(len(k))}) for k in ("aab", "", "bb", "bcd")]
+    got = [tuple(r) for out in sorted_group_batches(iter(batches), ["k"], lambda g: [(g["k"][0], g["v"].tolist())] * (g["k"][0] != "c"), ["k", "v"]) for r in out.to_numpy()]
+    assert got == [("a", [0, 1]), ("b", [2, 0, 1, 0]), ("d", [2])]
+
+
 def test_critical_path_adds_up_to_the_root(spark, data_root):
     us = lambda start, length: {"Timestamp": BASE + dt.timedelta(microseconds=start), "Duration": length * 1000}
     spans = [
