@@ -76,9 +76,20 @@ def test_critical_path_counts_a_repeated_span_once(spark, data_root):
     assert sorted(tuple(r) for r in found.select("OrgId", "SpanName", "PathUs", "Traces").collect()) == [("org_a", "call", 4, 1), ("org_a", "root", 6, 2), ("org_b", "root", 2, 1)]
 
 
-def test_critical_path_moves_spans_once(spark, sf001):
+def test_critical_path_of_odd_spans(spark, data_root):
+    def span(trace, span, parent, name, length=1000, **more):
+        return {"TraceId": trace, "SpanId": span, "ParentSpanId": parent, "ServiceName": name, "SpanName": name, "Duration": length, **more}
+
+    spans = [span("t1", "a", "gone", "lost"), span("t2", None, "", "no id", 5000), span("t2", "b", None, "below it", 2000), span("t3", "r", "", None, 7000), span("t3", "s", "r", None, 3000)]
+    spans += [span("t4", "r", "", "root", 4000), span("t4", "u", "r", "unknown", None), span("t5", "r", "r", "root", 1000, OrgId=None), span(None, "r", "", "stray")]
+    found = incidents.critical_path_operations(spark, tables_of(spark, data_root, spans=spans)).drop("SpanName")
+    assert {tuple(r) for r in found.collect()} == {("org_a", "no id", 3, 1), ("org_a", "below it", 2, 1), ("org_a", None, 7, 1), ("org_a", "root", 4, 1), (None, "root", 1, 1)}
+
+
+def test_critical_path_moves_spans_once_and_then_sums(spark, sf001):
     plan = incidents.critical_path_operations(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert plan.partition("MapInPandas")[2].count("Exchange hashpartitioning") == 1
+    after, _, before = plan.partition("MapInPandas")
+    assert (after.count("Exchange hashpartitioning"), before.count("Exchange hashpartitioning")) == (1, 1)
 
 
 def test_user_impact_is_unknown_without_sessions(spark, data_root):
