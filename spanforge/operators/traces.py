trace_list: leave out a shuffle that only dropped repeated spans

Symptom: The trace list shuffled 236 MB for 39 MB of stored spans.
Evidence: The plan dealt all spans out three times: by all identity columns to drop repeated rows, 88 MB, by span id to count ids, 90 MB, and by trace, 59 MB. No aggregate changes when a row is repeated, but Spark cannot tell that of min_by, which found the root of a trace.
Fix: The root is now the minimum of one struct in the same order. Spark sees that repeated rows do not matter and leaves out the step that drops them, with its exchange. Spans are still dealt out by span id first, so a very large trace does not fill one task. Of roots that tie in time and span id, the first by service and name is taken instead of any.
Effect: at 1 GB of input CPU 307 -> 237 s, shuffle 2.48 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.25 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 201 -> 0 MB; at 6 GB of input CPU 1255 -> 796 s, shuffle 15.94 -> 9.86 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.54 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 403 -> 0 MB; with hot keys, at 1 GB of input CPU 302 -> 222 s, shuffle 2.31 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 201 -> 0 MB.

@@ -183,18 +183,22 @@ def traces_breakdown(spark: SparkSession, source, dimension: str = "service", li
 
 def _root_order():
     """Ordering that puts the earliest true root first, then the earliest span."""
-    return F.struct((F.col("ParentSpanId") != "").alias("notRoot"), F.col("Timestamp"), F.col("SpanId"))
+    return F.struct((F.col("ParentSpanId") != "").alias("notRoot"), "Timestamp", "SpanId", "ServiceName", "SpanName")
 
 
 def trace_aggregates(spans: DataFrame) -> DataFrame:
-    """One row per (OrgId, TraceId) with counts, wall-clock bounds and root fields."""
+    """One row per (OrgId, TraceId) with counts, wall-clock bounds and root fields.
+
+    Repeated rows change none of the aggregates. Spark knows that of ``min``, but
+    not of ``min_by``, and so leaves out a ``dedupe_spans`` right before.
+    """
     end_ts = F.timestamp_micros(F.unix_micros("Timestamp") + F.floor(F.col("Duration") / 1000).cast("long"))
     agg = spans.groupBy("OrgId", "TraceId").agg(
         F.count_distinct("SpanId").alias("SpanCount"),
         F.array_sort(F.collect_set("ServiceName")).alias("svc"),
         F.min("Timestamp").alias("StartTime"),
         F.max(end_ts).alias("EndTime"),
-        F.min_by(F.struct("ServiceName", "SpanName"), _root_order()).alias("root"),
+        F.min(_root_order()).alias("root"),
         F.max(F.col("ParentSpanId") == "").alias("HasRoot"),
         F.max(C.is_error()).alias("HasError"),
     )

@@ -54,6 +54,29 @@ def test_trace_list_root_and_services(spark, data_root):
     assert out["t2"]["Services"] == ["zeta", "alpha"]
 
 
+def test_trace_list_of_odd_and_repeated_spans(spark, data_root):
+    rows = [
+        {"SpanId": "b", "ServiceName": "late", "Timestamp": ts(1)},
+        {"SpanId": "a", "ServiceName": None, "SpanName": None},
+        {"SpanId": "a", "ParentSpanId": "b", "ServiceName": "child", "Timestamp": ts(-1), "Duration": None},
+        {"TraceId": "", "SpanId": None, "ServiceName": "stray", "StatusCode": None},
+        {"TraceId": None, "SpanId": "x", "ParentSpanId": "y", "ServiceName": "lost", "Timestamp": None},
+        {"OrgId": None, "SpanId": "x", "ServiceName": "other", "StatusCode": "Error"},
+    ]
+    want = {
+        ("org_a", "t1", 2, (None, "child", "late"), None, None, True, False), ("org_a", "", 0, ("stray",), "stray", "op", True, None),
+        ("org_a", None, 1, ("lost",), "lost", "op", False, False), (None, "t1", 1, ("other",), "other", "op", True, True),
+    }
+    for spans in (rows, rows * 3):
+        found = traces.trace_list(spark, tables_of(spark, data_root, spans=spans)).drop("StartTime", "EndTime", "DurationMs").collect()
+        assert len(found) == 4 and {(*r[:3], tuple(r["Services"]), *r[4:]) for r in found} == want
+
+
+def test_trace_list_moves_spans_once_before_it_groups_traces(spark, sf001):
+    plan = traces.trace_list(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_orphans_and_rootless(spark, data_root):
     rows = [
         {"TraceId": "t1", "SpanId": "r", "ServiceName": "gw"},
